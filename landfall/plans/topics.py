@@ -11,7 +11,7 @@ from landfall.operators import dedup
 from landfall.operators.records import (
     RECORD_KEY, ad_data, time_record_rejects, time_records, with_line, with_text, with_time_field,
 )
-from landfall.schemas import TIME_RECORDS
+from landfall.sources import catalog
 from landfall.sources.tables import topic_records
 
 AD_TOPIC = "ad_log_messages"
@@ -68,7 +68,7 @@ def parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def describe_time_records(spark: SparkSession, root: str) -> DataFrame:
     """Columns of the ``time_records`` table over the ad topic: position, name and type."""
     table = time_records_of(topic_records(spark, root, AD_TOPIC))
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields)]
+    rows = catalog.describe(table)
     return spark.createDataFrame(rows, "position INT, name STRING, type STRING")
 
 
