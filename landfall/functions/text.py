@@ -43,13 +43,13 @@ def nth_field(line: Column | str, n: int, sep: str = " ") -> Column:
     """Field ``n`` with trailing empty fields dropped first, as a plain string split does.
 
     Trailing empty fields come only from trailing separators, so they are removed
-    before splitting; a line made only of separators has no fields at all.
+    before splitting; an empty line, or one made only of separators, has no fields.
     """
     line = _col(line)
     trimmed = F.regexp_replace(line, _quote_regex(sep) + r"++\z", "")
     token = F.get(F.split(trimmed, _quote_regex(sep), -1), n)
     if n == 0:
-        return F.when((trimmed == "") & (line != ""), F.lit(None).cast("string")).otherwise(token)
+        return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(token)
     return token
 
 
