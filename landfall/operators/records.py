@@ -49,11 +49,22 @@ def time_record_fields(line: Column) -> list[Column]:
     return [quoted_field(line, i, n).alias(f.name) for i, f in enumerate(TIME_RECORDS.fields)]
 
 
+def zero_or_one(df: DataFrame, accepted: Column, values: list[Column], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One output row per input row for which ``accepted`` holds, carrying ``values``.
+
+    The values are packed into a one-element array and exploded, so each is
+    evaluated once per input row, and only when accepted. A plain filter next to
+    a projection would let the optimizer copy the parsing expressions into the
+    pushed-down predicate and evaluate them again.
+    """
+    packed = F.when(accepted, F.array(F.struct(*values)))
+    return df.select(*[F.col(c) for c in keep], F.explode(packed).alias("_row")).select(*keep, "_row.*")
+
+
 def time_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted lines parsed into the declared five-string ``time_records`` schema."""
-    checked = with_time_record_check(lines, line, "_reason")
-    return checked.where(F.col("_reason").isNull()).select(
-        *[F.col(c) for c in keep], *time_record_fields(F.col(line)))
+    accepted = quoted_fields_reason(F.col(line), len(TIME_RECORDS.fields)).isNull()
+    return zero_or_one(lines, accepted, time_record_fields(F.col(line)), keep)
 
 
 def time_record_rejects(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -79,28 +90,25 @@ def ad_data(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     within its type's range; ``time`` must also be a representable day. Records
     with any field that does not convert are left out (see :func:`ad_data_rejects`).
     """
-    typed = _typed_ad(records)
-    return typed.where(F.col("_ok")).select(*[F.col(c) for c in keep], "aId", "tId", "clientId",
-                                            "actionType", "time")
+    values, ok = _typed_ad_values()
+    return zero_or_one(records, ok, values, keep)
 
 
 def ad_data_rejects(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed records whose numeric fields do not convert."""
-    typed = _typed_ad(records)
-    return typed.where(~F.col("_ok")).select(*[F.col(c) for c in keep], "timestamp", "record1",
-                                             "record2", "record3", "record4")
-
-
-def _typed_ad(records: DataFrame) -> DataFrame:
-    t = (records
-         .withColumn("aId", _integer(F.col("record1"), "int"))
-         .withColumn("tId", _integer(F.col("record2"), "int"))
-         .withColumn("clientId", F.col("record3"))
-         .withColumn("actionType", _integer(F.col("record4"), "int"))
-         .withColumn("time", _integer(F.col("timestamp"), "bigint", MIN_EPOCH_MS, MAX_EPOCH_MS)))
-    ok = (F.col("aId").isNotNull() & F.col("tId").isNotNull() & F.col("actionType").isNotNull()
-          & F.col("time").isNotNull())
-    return t.withColumn("_ok", ok)
+    values, ok = _typed_ad_values()
+    fields = [F.col(f.name) for f in TIME_RECORDS.fields]
+    return zero_or_one(records, ~ok, fields, keep)
+
+
+def _typed_ad_values() -> tuple[list[Column], Column]:
+    a_id = _integer(F.col("record1"), "int")
+    t_id = _integer(F.col("record2"), "int")
+    action = _integer(F.col("record4"), "int")
+    time = _integer(F.col("timestamp"), "bigint", MIN_EPOCH_MS, MAX_EPOCH_MS)
+    ok = a_id.isNotNull() & t_id.isNotNull() & action.isNotNull() & time.isNotNull()
+    return [a_id.alias("aId"), t_id.alias("tId"), F.col("record3").alias("clientId"),
+            action.alias("actionType"), time.alias("time")], ok
 
 
 def reading_line(id_col: str = "id", temperature: str = "temperature", ts: str = "timestamp") -> Column:
