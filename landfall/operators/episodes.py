@@ -11,7 +11,7 @@ from landfall.operators.routing import above_threshold
 
 def alarm_episodes(readings: DataFrame, threshold: float = 60.5, key: str = "id",
                    ts: str = "timestamp", position: str = "seq", value: str = "temperature",
-                   block_ms: int = 3_600_000) -> DataFrame:
+                   block_ms: int = 60_000) -> DataFrame:
     """One row per maximal run of hot readings of a key, in (timestamp, seq) order.
 
     A reading is hot when ``value > threshold`` and not NaN. Every hot reading is

@@ -86,7 +86,7 @@ def route_and_land(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "route_and_land")
     q = route_and_land_job(readings_stream(spark, table_path(root, "sensor_readings")),
                            f"{base}/main", f"{base}/side", f"{base}/quarantine",
-                           StreamOptions(f"{base}/checkpoint", available_now=True), console_rows=5)
+                           StreamOptions(f"{base}/checkpoint", available_now=True))
     await_all([q])
     return read_routed(spark, f"{base}/main", f"{base}/side")
 

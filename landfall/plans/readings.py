@@ -141,7 +141,7 @@ def late_readings(spark: SparkSession, root: str, block_rows: int = 1_000_000) -
                        day_key("_clock").alias("clock_dt"))
 
 
-def running_level(spark: SparkSession, root: str, block_ms: int = 3_600_000) -> DataFrame:
+def running_level(spark: SparkSession, root: str, block_ms: int = 60_000) -> DataFrame:
     """Per sensor, a start level plus the sum of steps so far in (timestamp, seq) order.
 
     The start is the sensor's stored ``temperatures.temp`` (the greatest when a
