@@ -9,6 +9,7 @@ from landfall.functions.text import (
 )
 from landfall.functions.time import (
     epoch_ms_to_local, day_key, zoned_day_key, zoned_hour_key, instant_ms, midnight_ms,
+    processing_time_key,
 )
 from landfall.functions.epoch import epoch_field_check, MIN_EPOCH_MS, MAX_EPOCH_MS
 from landfall.functions.delimited import (
@@ -18,6 +19,6 @@ from landfall.functions.delimited import (
 __all__ = [
     "decode_utf8", "strip_line_end", "topic_line", "fields", "field", "nth_field", "number_text",
     "text_or_null", "epoch_ms_to_local", "day_key", "zoned_day_key", "zoned_hour_key", "instant_ms",
-    "midnight_ms", "epoch_field_check", "MIN_EPOCH_MS", "MAX_EPOCH_MS", "quoted_fields_reason",
+    "midnight_ms", "processing_time_key", "epoch_field_check", "MIN_EPOCH_MS", "MAX_EPOCH_MS", "quoted_fields_reason",
     "quoted_field", "unquote", "QUOTED_FIVE",
 ]

@@ -50,3 +50,11 @@ def midnight_ms(ms: Column | str) -> Column:
     """Epoch millisecond of the UTC midnight that starts the day of ``ms``."""
     ms = _col(ms)
     return ms - F.pmod(ms, F.lit(86_400_000))
+
+
+def processing_time_key(tz: str, pattern: str = "yyyyMMdd") -> Column:
+    """Bucket of the current processing time in ``tz``, for layouts keyed by arrival.
+
+    ``current_timestamp`` is fixed per micro-batch, so one batch lands in one bucket.
+    """
+    return F.date_format(epoch_ms_to_local(F.unix_millis(F.current_timestamp()), tz), pattern)

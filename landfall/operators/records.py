@@ -25,14 +25,18 @@ def with_text(records: DataFrame, payload: str = "value", column: str = "text")
 
 
 def with_time_field(lines: DataFrame, index: int, line: str = "line", tz: str = "UTC",
-                    day: str = "dt", ms: str = "event_ms", reason: str = "reason") -> DataFrame:
-    """Check field ``index`` of each line as epoch milliseconds.
+                    day: str = "dt", ms: str = "event_ms", reason: str = "reason",
+                    sep: str = " ") -> DataFrame:
+    """Check field ``index`` of each line (split at the literal ``sep``) as epoch milliseconds.
+
+    Index 0 with a space reads the first token of a raw log line; index 2 with a
+    comma reads the timestamp of an ``id,temperature,timestamp`` line.
 
     Adds ``ms`` (NULL when invalid), ``day`` (its calendar day in ``tz``, NULL when
     invalid) and ``reason`` (NULL when valid, else ``''``, ``missing``,
     ``out_of_range`` or ``not_a_number``). Units are never guessed.
     """
-    value, why = epoch_field_check(field(F.col(line), index), F.col(line))
+    value, why = epoch_field_check(field(F.col(line), index, sep), F.col(line))
     return (lines.withColumn(ms, value)
             .withColumn(day, day_key(F.col(ms), tz))
             .withColumn(reason, why))

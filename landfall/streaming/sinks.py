@@ -23,15 +23,24 @@ BatchSink = Callable[[DataFrame, int], None]
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = (),
                 fmt: str = "parquet", suffix: str | None = None,
-                max_records_per_file: int | None = None,
+                max_records_per_file: int | None = None, files_per_partition: int | None = None,
                 options: dict[str, str] | None = None) -> None:
     """Write one micro-batch below ``root``, replacing any earlier attempt of the same batch.
 
+    By default each task writes one file per partition value it holds. With
+    ``files_per_partition`` rows are first shuffled by partition value plus a salt of
+    that many buckets, so a busy day is spread over that many writers and files
+    instead of one; the salt is a hash of the row, so a retried task sends every row
+    to the same place again.
+
     ``fmt="text"`` needs exactly one string column besides ``partition_by``. With a
     ``suffix`` text lines are written through the CSV writer with quoting and
     escaping switched off, which lets the files end in ``.<suffix>``.
     """
     out = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    if files_per_partition:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        out = out.repartition(*[F.col(p) for p in partition_by], salt)
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by, BATCH_COLUMN))
     if max_records_per_file:

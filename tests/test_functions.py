@@ -113,3 +113,10 @@ def test_quoted_parse_handles_very_long_fields(spark):
     assert row[0] is None
     assert row[1] == "x" + long_client.replace("''", "'")
     assert math.isclose(len(row[1]), len(long_client) - 20000 + 1)
+
+
+def test_comma_field_time_partition(spark):
+    from landfall.operators.records import with_time_field
+    df = one_col(spark, ["sensor_1,60.5,1748822399999", "sensor_1,60.5,", "x,1"], "line string")
+    got = [tuple(r) for r in with_time_field(df, 2, sep=",").select("dt", "reason").collect()]
+    assert got == [("20250601", None), (None, "not_a_number"), (None, "missing")]

@@ -178,3 +178,41 @@ def test_latest_state_survives_restart(spark, scratch):
 
 def test_temperature_schema_declared():
     assert [f.name for f in TEMPERATURES.fields] == ["sensor", "temp"]
+
+
+def test_lookup_keys_run_inside_the_database(spark):
+    db = derby(spark)
+    jdbc.execute(spark, db.url, ["INSERT INTO filter_id (id, time_name) VALUES ('k', 'x'), ('k', 'y'), "
+                                 "(NULL, 'z'), ('K', NULL), ('k ', NULL)"], db.properties)
+    got = sorted(r[0] for r in jdbc.lookup_keys(spark, db.url, properties=db.properties).collect())
+    assert got == ["K", "k", "k "]
+
+
+def test_refreshing_keys_replace_mode_drops_removed_keys(spark, scratch):
+    table = {"rows": [("a", "2025-05-01 00:00:00")]}
+
+    def load():
+        return spark.createDataFrame(table["rows"], "id string, added string").select(
+            "id", F.to_timestamp("added").alias("added_at"))
+    acc = RefreshingKeys(spark, load, f"{scratch}/acc")
+    rep = RefreshingKeys(spark, load, f"{scratch}/rep", mode="replace")
+    day1 = spark.createDataFrame([("a", T0, 1.0, 0)], READING)
+    assert acc.passing(day1, 0).count() == 1 and rep.passing(day1, 0).count() == 1
+    table["rows"] = [("b", "2025-05-01 00:00:00")]
+    day2 = spark.createDataFrame([("a", T0 + DAY, 1.0, 1), ("b", T0 + DAY, 1.0, 2)], READING)
+    assert sorted(r["id"] for r in acc.passing(day2, 1).collect()) == ["a", "b"]
+    assert sorted(r["id"] for r in rep.passing(day2, 1).collect()) == ["b"]
+
+
+def test_spread_files_keep_every_line(spark, scratch):
+    df = spark.createDataFrame([("20250601", f"l{i}") for i in range(50)], "dt string, line string")
+    # Adaptive execution would merge such a tiny shuffle into one partition; a busy day is not tiny.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_batch(df, scratch, 0, ["dt"], fmt="text", files_per_partition=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [f for _, _, fs in os.walk(scratch) for f in fs if f.startswith("part-") and not f.endswith(".crc")]
+    assert len(files) > 1
+    assert sorted(r[1] for r in sinks.read_landed_lines(spark, scratch, ["dt"]).collect()) == sorted(
+        f"l{i}" for i in range(50))
