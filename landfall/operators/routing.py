@@ -13,6 +13,12 @@ def above_threshold(value: Column, threshold: float) -> Column:
     return (value > F.lit(threshold)) & ~F.isnan(value)
 
 
+def finite(value: Column | str) -> Column:
+    """Not NULL, not NaN and not infinite."""
+    value = F.col(value) if isinstance(value, str) else value
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+
+
 def threshold_route(value: Column | str = "temperature", threshold: float = 60.5,
                     above: str = "side", other: str = "main") -> Column:
     """Tag for a strict threshold split: ``above`` when value > threshold, else ``other``.

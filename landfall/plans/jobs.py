@@ -17,14 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall import schemas
 from landfall.functions.time import day_key
-from landfall.operators import keyed, routing
+from landfall.operators import keyed, ordered, routing
+from landfall.operators.routing import finite
 from landfall.operators.records import (
     RECORD_KEY, delimited_line, reading_line, sensor_reading_text, time_records, with_line,
     with_time_field,
 )
 from landfall.session import run_folder
 from landfall.sources import catalog
-from landfall.sources.tables import readings_stream, table_path, topic_records_stream
+from landfall.sources.tables import read_table, readings_stream, table_path, topic_records_stream
 from landfall.streaming import sinks
 from landfall.streaming.runner import StreamOptions, start
 
@@ -319,3 +320,68 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+
+
+# Running level over the stream: start value plus steps, carried across micro-batches.
+
+LEVEL_STATE = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("level", T.DoubleType()),
+    T.StructField(sinks.BATCH_COLUMN, T.LongType()),
+])
+LEVEL_OUT = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("timestamp", T.LongType()), T.StructField("step", T.DoubleType()),
+    T.StructField("level", T.DoubleType()), T.StructField(sinks.BATCH_COLUMN, T.LongType()),
+])
+
+
+def running_level_job(stream: DataFrame, start_levels: DataFrame, state_root: str, out_root: str,
+                      options: StreamOptions, block_ms: int = 60_000) -> StreamingQuery:
+    """Per sensor, the start level plus the sum of finite readings so far, over a stream.
+
+    ``start_levels`` holds ``sensor, start``. Within a micro-batch, steps are summed in
+    (timestamp, seq) order with a blocked running sum; the level reached by each
+    sensor is stored per batch id under ``state_root``, and the next batch starts
+    from the newest stored level of each sensor, so a replayed batch recomputes
+    exactly what it wrote before. Steps of later batches follow arrival order.
+    """
+    spark = stream.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        steps = (batch.dropDuplicates(["seq"])
+                 .where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & finite("temperature")))
+        if sinks.path_exists(spark, state_root):
+            stored = spark.read.schema(LEVEL_STATE).parquet(state_root)
+            carried = (stored.where(F.col(sinks.BATCH_COLUMN) < batch_id).groupBy("id")
+                       .agg(F.max_by("level", sinks.BATCH_COLUMN).alias("_carried")))
+        else:
+            carried = spark.createDataFrame([], "id STRING, _carried DOUBLE")
+        summed = ordered.blocked_running(steps, F.col("temperature"), "sum", "_steps",
+                                         order=["timestamp", "seq"],
+                                         block=ordered.event_time_block("timestamp", block_ms),
+                                         partition=["id"])
+        base = (summed.join(carried, "id", "left")
+                .join(start_levels.select(F.col("sensor").alias("id"), F.col("start")), "id", "left"))
+        origin = F.coalesce(F.col("_carried"), F.col("start"), F.lit(0.0))
+        rows = base.select("id", "seq", "timestamp", F.col("temperature").alias("step"),
+                           (origin + F.col("_steps")).alias("level")).persist()
+        try:
+            sinks.write_batch(rows, out_root, batch_id)
+            reached = rows.groupBy("id").agg(
+                F.max_by("level", F.struct("timestamp", "seq")).alias("level"))
+            sinks.write_batch(reached, state_root, batch_id)
+        finally:
+            rows.unpersist()
+
+    return start(stream, sinks.fan_out(apply), options)
+
+
+def running_level_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The running level maintained over the readings stream, read back from its output."""
+    base = run_folder(spark, "running_level_stream")
+    start_levels = (read_table(spark, root, "temperatures").where(F.col("sensor").isNotNull())
+                    .groupBy("sensor").agg(F.max("temp").alias("start")))
+    q = running_level_job(readings_stream(spark, table_path(root, "sensor_readings")), start_levels,
+                          f"{base}/levels", f"{base}/out", StreamOptions(f"{base}/checkpoint", available_now=True))
+    await_all([q])
+    return sinks.read_landed(spark, f"{base}/out", LEVEL_OUT).drop(sinks.BATCH_COLUMN)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.time import day_key, midnight_ms, zoned_day_key
+from landfall.operators.routing import finite
 from landfall.operators import dedup, episodes, keyed, lookup, ordered, routing
 from landfall.operators.records import reading_line
 from landfall.sources.tables import read_table, readings
@@ -81,15 +82,10 @@ def hot_alarm_counts(spark: SparkSession, root: str) -> DataFrame:
                  F.count(F.when(~F.coalesce(hot, F.lit(False)), 1)).alias("main")))
 
 
-def _finite(c: str = "temperature"):
-    col = F.col(c)
-    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
-
-
 def sensor_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and UTC day: readings, finite readings and min/max/mean of finite temperatures."""
     r = _placed(_distinct_readings(spark, root))
-    t = F.when(_finite(), F.col("temperature"))
+    t = F.when(finite("temperature"), F.col("temperature"))
     return (r.groupBy("id", day_key("timestamp").alias("dt"))
             .agg(F.count(F.lit(1)).alias("readings"), F.count(t).alias("finite"),
                  F.min(t).alias("min_temp"), F.max(t).alias("max_temp"), F.avg(t).alias("avg_temp")))
@@ -112,7 +108,7 @@ def approx_temperature_quantiles(spark: SparkSession, root: str, accuracy: int =
     sensor is summarised in every task before the shuffle; the returned values are
     readings of the group with rank error at most ``1 / accuracy``.
     """
-    r = _distinct_readings(spark, root).where(F.col("id").isNotNull() & _finite())
+    r = _distinct_readings(spark, root).where(F.col("id").isNotNull() & finite("temperature"))
     q = F.percentile_approx("temperature", [0.5, 0.95], accuracy)
     return (r.groupBy("id").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
             .select("id", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
@@ -149,7 +145,7 @@ def running_level(spark: SparkSession, root: str, block_ms: int = 60_000) -> Dat
     reading is one step. The running sum is blocked by event time, so a sensor with
     a large share of the stream is spread over many tasks.
     """
-    r = _placed(_distinct_readings(spark, root)).where(_finite())
+    r = _placed(_distinct_readings(spark, root)).where(finite("temperature"))
     start = (read_table(spark, root, "temperatures").where(F.col("sensor").isNotNull())
              .groupBy("sensor").agg(F.max("temp").alias("start")))
     summed = ordered.blocked_running(r, F.col("temperature"), "sum", "_steps",

@@ -60,6 +60,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     writer.save(root)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_landed_lines(spark: SparkSession, root: str, partition_by: Sequence[str] = ("dt",),
                       line: str = "line") -> DataFrame:
     """Lines landed below ``root`` with their partition values, read back as strings.

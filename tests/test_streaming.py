@@ -1,6 +1,7 @@
 """Stream jobs: batch equals stream, replays, restarts, export refusal, catalogue, database."""
 
 import os
+import time
 import uuid
 
 import pytest
@@ -33,8 +34,21 @@ def reading_rows():
 
 
 def stream_input(spark, folder, rows, parts=4):
+    """Write ``rows`` as ``parts`` files, one after another in seq order, so the stream reads them in order."""
     df = spark.createDataFrame(rows, READING)
-    df.repartitionByRange(parts, "seq").sortWithinPartitions("seq").write.parquet(folder)
+    bounds = sorted({r[3] for r in rows})
+    step = max(1, len(bounds) // parts)
+    cuts = bounds[::step][1:parts] + [None]
+    low = None
+    for high in cuts:
+        part = df
+        if low is not None:
+            part = part.where(F.col("seq") >= low)
+        if high is not None:
+            part = part.where(F.col("seq") < high)
+        part.coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+        low = high
     return folder
 
 
@@ -216,3 +230,24 @@ def test_spread_files_keep_every_line(spark, scratch):
     assert len(files) > 1
     assert sorted(r[1] for r in sinks.read_landed_lines(spark, scratch, ["dt"]).collect()) == sorted(
         f"l{i}" for i in range(50))
+
+
+def test_stream_running_level_equals_batch_on_ordered_input(spark, scratch):
+    rows = [(f"s{i % 3}", T0 + i * 1000, float(i % 7) if i % 5 else None, i) for i in range(40)]
+    path = stream_input(spark, f"{scratch}/in", rows)
+    start = spark.createDataFrame([("s0", 10.0), ("s1", None)], "sensor string, start double")
+    ck = f"{scratch}/ck"
+    first = jobs.running_level_job(readings_stream(spark, path, 1), start, f"{scratch}/lv", f"{scratch}/out",
+                                   StreamOptions(ck, available_now=True))
+    stop_after_batches(first, 1)
+    first.awaitTermination()
+    second = jobs.running_level_job(readings_stream(spark, path, 1), start, f"{scratch}/lv", f"{scratch}/out",
+                                    StreamOptions(ck, available_now=True))
+    jobs.await_all([second])
+    got = {r["seq"]: r["level"] for r in sinks.read_landed(spark, f"{scratch}/out", jobs.LEVEL_OUT).collect()}
+    want, level = {}, {"s0": 10.0}
+    for sid, ts, t, seq in rows:
+        if t is not None:
+            level[sid] = level.get(sid, 0.0) + t
+            want[seq] = level[sid]
+    assert got == want
