@@ -27,6 +27,7 @@ from landfall.session import run_folder
 from landfall.sources import catalog
 from landfall.sources.tables import read_table, readings_stream, table_path, topic_records_stream
 from landfall.streaming import sinks
+from landfall.streaming.refresh import RefreshingKeys
 from landfall.streaming.runner import StreamOptions, start
 
 THRESHOLD = 60.5
@@ -385,3 +386,34 @@ def running_level_stream(spark: SparkSession, root: str) -> DataFrame:
                           f"{base}/levels", f"{base}/out", StreamOptions(f"{base}/checkpoint", available_now=True))
     await_all([q])
     return sinks.read_landed(spark, f"{base}/out", LEVEL_OUT).drop(sinks.BATCH_COLUMN)
+
+
+# The allow-list filter alone: readings judged against daily refreshed key snapshots.
+
+def allow_list_refresh_job(stream: DataFrame, load_keys, state_root: str, out_root: str,
+                           options: StreamOptions, mode: str = "accumulate") -> StreamingQuery:
+    """Keep readings whose id is in the key snapshot in force at their stream clock.
+
+    ``load_keys()`` returns the current key table (``id, added_at``). Keys are loaded
+    when the job starts (it fails if they cannot be), reloaded when the stream clock
+    enters a new UTC day, and recorded per batch so a replayed batch sees the same keys.
+    """
+    keys = RefreshingKeys(stream.sparkSession, load_keys, state_root, mode=mode)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(keys.passing(batch, batch_id).select(*schemas.READING.fieldNames()),
+                          out_root, batch_id)
+
+    return start(stream, sinks.fan_out(apply), options)
+
+
+def allow_list_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The reading stream filtered by the daily refreshed allow-list ``filter_id``, read back."""
+    base = run_folder(spark, "allow_list_refresh")
+    q = allow_list_refresh_job(readings_stream(spark, table_path(root, "sensor_readings")),
+                               lambda: read_table(spark, root, "filter_id").select("id", "added_at"),
+                               f"{base}/keys", f"{base}/out",
+                               StreamOptions(f"{base}/checkpoint", available_now=True))
+    await_all([q])
+    schema = T.StructType(schemas.READING.fields + [T.StructField(sinks.BATCH_COLUMN, T.LongType())])
+    return sinks.read_landed(spark, f"{base}/out", schema).select("seq", "id", "timestamp", "temperature")

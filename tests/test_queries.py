@@ -23,6 +23,8 @@ LIBRARY_QUERIES = {
     **{n: getattr(jobs, n) for n in ["route_and_land", "daily_route_counts", "archive_readings",
                                       "stream_latest_per_key"]},
 }
+# The streaming form of a query, compared with the oracle of the query it must equal.
+STREAM_FORMS = {"allow_list_refresh": jobs.allow_list_refresh_stream}
 
 
 def root_of(data_dir, folder):
@@ -38,6 +40,14 @@ def test_query_matches_oracle(spark, data_dir, folder, name):
     assert ok, msg
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(STREAM_FORMS))
+def test_stream_form_matches_oracle(spark, data_dir, folder, name):
+    root = root_of(data_dir, folder)
+    ok, msg = compare(STREAM_FORMS[name](spark, root), name, root)
+    assert ok, msg
+
+
 def collect(df, *cols):
     return [tuple(r) for r in df.select(*cols).collect()]
 
