@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.delimited import quoted_field, quoted_fields_reason
+from landfall.functions.delimited import quoted_field, quoted_fields_reason, quoted_line_regex, unquote
 from landfall.functions.epoch import MAX_EPOCH_MS, MIN_EPOCH_MS, epoch_field_check
 from landfall.functions.text import decode_utf8, field, text_or_null, topic_line
 from landfall.functions.time import day_key
@@ -65,10 +65,28 @@ def zero_or_one(df: DataFrame, accepted: Column, values: list[Column], keep: tup
     return df.select(*[F.col(c) for c in keep], F.explode(packed).alias("_row")).select(*keep, "_row.*")
 
 
+# Joins the captured fields of a matched line; lines that already hold it take the
+# slower path that extracts each field with its own match.
+_FIELD_JOIN = "\u0001"
+
+
 def time_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted lines parsed into the declared five-string ``time_records`` schema."""
-    accepted = quoted_fields_reason(F.col(line), len(TIME_RECORDS.fields)).isNull()
-    return zero_or_one(lines, accepted, time_record_fields(F.col(line)), keep)
+    """Accepted lines parsed into the declared five-string ``time_records`` schema.
+
+    A line is accepted exactly when it matches the five-field regex. One
+    ``regexp_replace`` both tests the match and joins the five captured fields with
+    a separator byte, so a record is matched once instead of once per field.
+    """
+    n = len(TIME_RECORDS.fields)
+    text = F.col(line)
+    joined = F.regexp_replace(text, quoted_line_regex(n), _FIELD_JOIN.join(f"${i}" for i in range(1, n + 1)))
+    with_parts = lines.withColumn("_parts", F.split(joined, _FIELD_JOIN, -1))
+    plain = F.instr(text, _FIELD_JOIN) == 0
+    parts = F.col("_parts")
+    accepted = F.when(plain, F.size(parts) == n).otherwise(text.rlike(quoted_line_regex(n)))
+    values = [F.when(plain, unquote(parts[i])).otherwise(quoted_field(text, i, n)).alias(f.name)
+              for i, f in enumerate(TIME_RECORDS.fields)]
+    return zero_or_one(with_parts, accepted, values, keep)
 
 
 def time_record_rejects(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
