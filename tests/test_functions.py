@@ -120,3 +120,12 @@ def test_comma_field_time_partition(spark):
     df = one_col(spark, ["sensor_1,60.5,1748822399999", "sensor_1,60.5,", "x,1"], "line string")
     got = [tuple(r) for r in with_time_field(df, 2, sep=",").select("dt", "reason").collect()]
     assert got == [("20250601", None), (None, "not_a_number"), (None, "missing")]
+
+
+def test_time_records_agree_with_brute_force(spark):
+    from landfall.operators.records import time_records
+    cases = QUOTED_CASES + ["1 a\u0001 b c d", "1 'a\u0001b' c d e", "1 \u0001 b c d e", "\u0001"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(cases)], "i int, line string")
+    got = {r[0]: list(r[1:]) for r in time_records(df, keep=("i",)).collect()}
+    want = {i: brute_force.parse_quoted(v)[0] for i, v in enumerate(cases)}
+    assert got == {i: f for i, f in want.items() if f is not None}
