@@ -29,7 +29,7 @@ def distinct_keys(table: DataFrame, key: str = "id", alias: str | None = None) -
 
 
 def allow_list(df: DataFrame, keys: DataFrame, key: str = "id", keys_key: str = "id",
-               max_broadcast_rows: int = 5_000_000) -> DataFrame:
+               max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Rows of ``df`` whose ``key`` equals a key of ``keys`` exactly.
 
     A left semi join: each kept row appears once however often its key is listed,
@@ -80,7 +80,7 @@ def keys_loaded_by(keys: DataFrame, key: str = "id", added: str = "added_at") ->
 
 
 def refreshed_allow_list(df: DataFrame, keys: DataFrame, load_ms: Column, key: str = "id",
-                         keys_key: str = "id", max_broadcast_rows: int = 5_000_000) -> DataFrame:
+                         keys_key: str = "id", max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Rows whose key was loaded in the snapshot taken at ``load_ms`` (epoch ms).
 
     ``keys`` is the output of :func:`keys_loaded_by`. A row passes when its key

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall import schemas
 from landfall.functions.time import day_key
 from landfall.operators import keyed, ordered, routing
+from landfall.operators.lookup import bounded_broadcast
 from landfall.operators.routing import finite
 from landfall.operators.records import (
     RECORD_KEY, delimited_line, reading_line, sensor_reading_text, time_records, with_line,
@@ -31,11 +32,7 @@ from landfall.streaming.refresh import RefreshingKeys
 from landfall.streaming.runner import StreamOptions, start
 
 THRESHOLD = 60.5
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("line", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField(sinks.BATCH_COLUMN, T.LongType()),
-])
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 # Job 1: split readings at a threshold and land each branch in its own day tree.
@@ -361,8 +358,11 @@ def running_level_job(stream: DataFrame, start_levels: DataFrame, state_root: st
                                          order=["timestamp", "seq"],
                                          block=ordered.event_time_block("timestamp", block_ms),
                                          partition=["id"])
-        base = (summed.join(carried, "id", "left")
-                .join(start_levels.select(F.col("sensor").alias("id"), F.col("start")), "id", "left"))
+        # One row per sensor on the right: broadcast when bounded, so a hot sensor's
+        # steps are not gathered into one join task.
+        starts = start_levels.select(F.col("sensor").alias("id"), F.col("start"))
+        base = (summed.join(bounded_broadcast(carried, MAX_BROADCAST_ROWS), "id", "left")
+                .join(bounded_broadcast(starts, MAX_BROADCAST_ROWS), "id", "left"))
         origin = F.coalesce(F.col("_carried"), F.col("start"), F.lit(0.0))
         rows = base.select("id", "seq", "timestamp", F.col("temperature").alias("step"),
                            (origin + F.col("_steps")).alias("level")).persist()

@@ -152,6 +152,7 @@ def running_level(spark: SparkSession, root: str, block_ms: int = 60_000) -> Dat
                                      order=["timestamp", "seq"],
                                      block=ordered.event_time_block("timestamp", block_ms),
                                      partition=["id"])
+    start = lookup.bounded_broadcast(start, 1_000_000)
     joined = summed.join(start, summed["id"] == start["sensor"], "left")
     return joined.select("id", "seq", "timestamp", F.col("temperature").alias("step"),
                          F.coalesce(F.col("start"), F.lit(0.0)).alias("start"),

@@ -42,16 +42,6 @@ def start(stream: DataFrame, sink: BatchSink, options: StreamOptions) -> Streami
     return writer.start()
 
 
-def run_to_end(stream: DataFrame, sink: BatchSink, options: StreamOptions) -> StreamingQuery:
-    """Process everything available now, then stop; raises if the query failed."""
-    opts = StreamOptions(options.checkpoint, None, True, options.name, options.output_mode)
-    query = start(stream, sink, opts)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return query
-
-
 def stop_after_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 600.0,
                        mid_batch: bool = True) -> None:
     """Stop ``query`` once ``batches`` batches have completed, as an operator's cancel would.

@@ -251,3 +251,23 @@ def test_stream_running_level_equals_batch_on_ordered_input(spark, scratch):
             level[sid] = level.get(sid, 0.0) + t
             want[seq] = level[sid]
     assert got == want
+
+
+def test_jdbc_table_reads_in_parallel_ranges(spark):
+    db = derby(spark)
+    jdbc.execute(spark, db.url, ["CREATE TABLE city (id BIGINT, name VARCHAR(100))"] +
+                 [f"INSERT INTO city VALUES ({i}, 'c{i}')" for i in range(20)], db.properties)
+    df = jdbc.jdbc_table(spark, db.url, "city", db.properties, partition_column="id", lower=0, upper=20,
+                         num_partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert sorted(r[0] for r in df.collect()) == list(range(20))
+
+
+def test_recover_partitions_registers_all_landed_days(spark, scratch):
+    name = f"lines_{uuid.uuid4().hex[:8]}"
+    root = f"{scratch}/lines"
+    df = spark.createDataFrame([("20250601", "a"), ("20250602", "b")], "dt string, line string")
+    sinks.write_batch(df, root, 3, ["dt"], fmt="text")
+    catalog.declare_landing_table(spark, name, root)
+    catalog.recover_partitions(spark, name)
+    assert spark.table(name).count() == 2
