@@ -214,3 +214,21 @@ def allow_list_refresh(spark: SparkSession, root: str) -> DataFrame:
     passed = refreshed_passing(readings(spark, root), read_table(spark, root, "filter_id"))
     return passed.select(*READING_COLS)
 
+
+
+def sensor_gaps(spark: SparkSession, root: str, min_gap_ms: int = 3_600_000,
+                block_ms: int = 60_000) -> DataFrame:
+    """Silent periods: consecutive readings of a sensor more than ``min_gap_ms`` apart.
+
+    After replay removal, each reading with a timestamp is paired with the sensor's
+    previous reading in (timestamp, seq) order; the previous timestamp is a blocked
+    running max, so a sensor holding a large share of the stream is spread over many
+    tasks. Output: id, gap_start (previous timestamp), gap_end (this timestamp), gap_ms.
+    """
+    r = _placed(_distinct_readings(spark, root))
+    prev = ordered.blocked_running(r, F.col("timestamp"), "max", "_prev", order=["timestamp", "seq"],
+                                   block=ordered.event_time_block("timestamp", block_ms),
+                                   partition=["id"], inclusive=False)
+    gaps = prev.where(F.col("timestamp") - F.col("_prev") > F.lit(min_gap_ms))
+    return gaps.select("id", F.col("_prev").alias("gap_start"), F.col("timestamp").alias("gap_end"),
+                       (F.col("timestamp") - F.col("_prev")).alias("gap_ms"))

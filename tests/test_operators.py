@@ -136,3 +136,16 @@ def test_alarm_episodes_match_brute_force(spark, rows):
     data = [(k, ts, t, i) for i, (k, ts, t) in enumerate(rows)]
     got = {tuple(r) for r in episodes.alarm_episodes(readings(spark, data), block_ms=4).collect()}
     assert got == brute_episodes(data)
+
+
+ids = st.one_of(st.none(), st.sampled_from(["a", "A", "a ", "b", ""]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ids, min_size=1, max_size=20), st.lists(ids, max_size=8))
+def test_allow_list_keeps_a_sub_multiset(spark, reading_ids, key_ids):
+    df = readings(spark, [(k, i, 1.0, i) for i, k in enumerate(reading_ids)])
+    keys = spark.createDataFrame([(k,) for k in key_ids], "id string")
+    kept = sorted(r["seq"] for r in lookup.allow_list(df, keys).collect())
+    allowed = {k for k in key_ids if k is not None}
+    assert kept == [i for i, k in enumerate(reading_ids) if k in allowed]

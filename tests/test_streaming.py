@@ -271,3 +271,27 @@ def test_recover_partitions_registers_all_landed_days(spark, scratch):
     catalog.declare_landing_table(spark, name, root)
     catalog.recover_partitions(spark, name)
     assert spark.table(name).count() == 2
+
+
+def test_topic_landing_stream_equals_batch(spark, scratch):
+    from landfall.operators.records import with_line, with_time_field
+    from landfall.schemas import TOPIC_RECORD
+    from landfall.sources.tables import topic_records_stream
+    import datetime
+    ts = datetime.datetime(2025, 6, 1, tzinfo=datetime.timezone.utc)
+    # Made-up payloads for the test: good lines, a late one, bad time fields, bad bytes.
+    payloads = [b"1748736025590 1 2 c 0\r\n", b"1748649600000 1 2 c 1\n", b"", b" 1 2 c 0",
+                b"abc 1 2", b"99999999999999999999 x", b"1748736025 1 2 \xff 0", b"1748736025590 'a b' 2 c 0"]
+    rows = [(None, p, "ads", 0, i, ts, 1) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, TOPIC_RECORD)
+    folder = f"{scratch}/in"
+    for i in range(0, len(rows), 3):
+        df.where((F.col("offset") >= i) & (F.col("offset") < i + 3)).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+    q = jobs.land_lines_job(topic_records_stream(spark, folder, 1), f"{scratch}/lines", f"{scratch}/q",
+                            StreamOptions(f"{scratch}/ck", available_now=True))
+    jobs.await_all([q])
+    batch = with_time_field(with_line(df), 0).where("reason IS NULL").select("dt", "line")
+    assert sorted_rows(sinks.read_landed_lines(spark, f"{scratch}/lines", ["dt"])) == sorted_rows(batch)
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect())
+    assert reasons == ["", "not_a_number", "not_a_number", "out_of_range"]
