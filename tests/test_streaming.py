@@ -295,3 +295,19 @@ def test_topic_landing_stream_equals_batch(spark, scratch):
     assert sorted_rows(sinks.read_landed_lines(spark, f"{scratch}/lines", ["dt"])) == sorted_rows(batch)
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect())
     assert reasons == ["", "not_a_number", "not_a_number", "out_of_range"]
+
+
+def test_job5_keeps_padded_ids_apart(spark, scratch):
+    db = derby(spark)
+    jdbc.execute(spark, db.url, ["INSERT INTO filter_id (id, time_name, added_at) VALUES "
+                                 "('a', 'x', TIMESTAMP('2025-05-01 00:00:00')), "
+                                 "('a ', 'y', TIMESTAMP('2025-05-01 00:00:00'))"], db.properties)
+    rows = [("a", T0, 5.0, 0), ("a ", T0 + 1, 6.0, 1), ("a ", T0 + 2, 8.0, 2)]
+    path = stream_input(spark, f"{scratch}/in", rows, parts=1)
+    q = db_plans.filter_and_upsert_job(readings_stream(spark, path), db, f"{scratch}/keys",
+                                       StreamOptions(f"{scratch}/ck", available_now=True))
+    jobs.await_all([q])
+    temps = sorted((r[0], r[1]) for r in database.read_values(spark, db).collect() if r[1] is not None)
+    assert temps == [("a", 5.0), ("a", 5.0), ("a ", 8.0)]
+    inserted = sorted(tuple(r) for r in db_plans.read_filter_id(spark, db).collect())
+    assert ("a ", "6.0") not in inserted and ("a", "5.0") not in inserted
