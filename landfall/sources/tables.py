@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall import schemas
+from landfall.functions.text import topic_line
 
 
 def table_path(root: str, name: str) -> str:
@@ -76,3 +77,10 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select(*[F.col(f.name) for f in schemas.TOPIC_RECORD.fields])
+
+
+def kafka_lines(spark: SparkSession, bootstrap_servers: str, topic: str,
+                group_id_prefix: str | None = None, **options: str) -> DataFrame:
+    """One text line per Kafka message: the payload decoded as UTF-8, line end removed."""
+    records = kafka_records(spark, bootstrap_servers, topic, group_id_prefix, **options)
+    return records.select(topic_line(F.col("value")).alias("value"))
