@@ -42,6 +42,20 @@ def with_time_field(lines: DataFrame, index: int, line: str = "line", tz: str =
             .withColumn(reason, why))
 
 
+def valid_times(lines: DataFrame, index: int, line: str = "line", tz: str = "UTC",
+                keep: tuple[str, ...] = (), sep: str = " ") -> DataFrame:
+    """Lines whose field ``index`` is valid epoch milliseconds, with ``event_ms`` and ``dt``.
+
+    The same check as :func:`with_time_field`, kept to the valid rows through a
+    zero-or-one explode so the check is evaluated once per line.
+    """
+    value, _ = epoch_field_check(field(F.col(line), index, sep), F.col(line))
+    checked = lines.withColumn("_event_ms", value)
+    ms = F.col("_event_ms")
+    return zero_or_one(checked, ms.isNotNull(), [ms.alias("event_ms"), day_key(ms, tz).alias("dt")],
+                       keep=keep)
+
+
 def with_time_record_check(lines: DataFrame, line: str = "line", reason: str = "reason") -> DataFrame:
     """Add why a line is not a five-field quoted record (NULL when it is one)."""
     return lines.withColumn(reason, quoted_fields_reason(F.col(line), len(TIME_RECORDS.fields)))

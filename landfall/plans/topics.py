@@ -9,7 +9,8 @@ from landfall.functions.text import field, nth_field
 from landfall.functions.time import day_key, instant_ms, zoned_day_key, zoned_hour_key
 from landfall.operators import dedup
 from landfall.operators.records import (
-    RECORD_KEY, ad_data, time_record_rejects, time_records, with_line, with_text, with_time_field,
+    RECORD_KEY, ad_data, time_record_rejects, time_records, valid_times, with_line, with_text,
+    with_time_field,
 )
 from landfall.sources import catalog
 from landfall.sources.tables import topic_records
@@ -111,8 +112,12 @@ def approx_distinct_clients(spark: SparkSession, root: str, lg_k: int = 12) -> D
     return (d.groupBy("dt", "aId").agg(F.hll_sketch_estimate(sketch).alias("clients")))
 
 
+def _valid(spark: SparkSession, root: str, name: str = AD_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
+    return valid_times(_lines(spark, root, name), TIME_FIELD[name], keep=keep)
+
+
 def _lags(spark: SparkSession, root: str) -> DataFrame:
-    t = _timed(spark, root).where(F.col("event_ms").isNotNull())
+    t = _valid(spark, root, keep=("timestamp",))
     return t.withColumn("append_ms", instant_ms("timestamp")) \
         .withColumn("lag_ms", F.col("append_ms") - F.col("event_ms"))
 
@@ -144,7 +149,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def app_log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     """Landed application log lines per event day, host and upper-cased level."""
-    t = _timed(spark, root, APP_TOPIC).where(F.col("reason").isNull())
+    t = _valid(spark, root, APP_TOPIC, keep=("line",))
     return (t.groupBy("dt", field(F.col("line"), 0).alias("host"),
                       F.upper(field(F.col("line"), 2)).alias("level"))
             .agg(F.count(F.lit(1)).alias("lines")))
@@ -164,7 +169,7 @@ def ingest_day_shanghai(spark: SparkSession, root: str) -> DataFrame:
 
 def touched_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC append day, the event-day partitions that received ad lines."""
-    t = _timed(spark, root).where(F.col("event_ms").isNotNull())
+    t = _valid(spark, root, keep=("timestamp",))
     return (t.groupBy(day_key(instant_ms("timestamp")).alias("append_day"), "dt")
             .agg(F.count(F.lit(1)).alias("records")))
 
