@@ -67,6 +67,13 @@ def time_record_fields(line: Column) -> list[Column]:
     return [quoted_field(line, i, n).alias(f.name) for i, f in enumerate(TIME_RECORDS.fields)]
 
 
+def rejected(df: DataFrame, reason: str, cols: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose computed ``reason`` is not NULL, with ``cols``; the reason is evaluated once."""
+    renamed = df.withColumnRenamed(reason, "_why")
+    values = [F.col("_why" if c == reason else c).alias(c) for c in cols]
+    return zero_or_one(renamed, F.col("_why").isNotNull(), values, keep)
+
+
 def zero_or_one(df: DataFrame, accepted: Column, values: list[Column], keep: tuple[str, ...] = ()) -> DataFrame:
     """One output row per input row for which ``accepted`` holds, carrying ``values``.
 
@@ -105,8 +112,9 @@ def time_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = (
 
 def time_record_rejects(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines the five-field parse rejects, with ``line`` and ``reason``."""
-    checked = with_time_record_check(lines, line, "reason")
-    return checked.where(F.col("reason").isNotNull()).select(*[F.col(c) for c in keep], line, "reason")
+    checked = with_time_record_check(lines, line, "_reason")
+    why = F.col("_reason")
+    return zero_or_one(checked, why.isNotNull(), [F.col(line).alias(line), why.alias("reason")], keep)
 
 
 _INT_DIGITS = r"^-?[0-9]++\z"

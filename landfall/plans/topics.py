@@ -9,8 +9,8 @@ from landfall.functions.text import field, nth_field
 from landfall.functions.time import day_key, instant_ms, zoned_day_key, zoned_hour_key
 from landfall.operators import dedup
 from landfall.operators.records import (
-    RECORD_KEY, ad_data, time_record_rejects, time_records, valid_times, with_line, with_text,
-    with_time_field,
+    RECORD_KEY, ad_data, rejected, time_record_rejects, time_records, valid_times, with_line,
+    with_text, with_time_field,
 )
 from landfall.sources import catalog
 from landfall.sources.tables import topic_records
@@ -47,8 +47,7 @@ def first_token_day(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Ad records whose time field cannot give a day partition, with the reason."""
-    t = _timed(spark, root)
-    return t.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "line", "reason")
+    return rejected(_timed(spark, root), "reason", ["line", "reason"], keep=tuple(RECORD_KEY))
 
 
 def time_records_of(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -141,7 +140,7 @@ def ingest_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined records per topic and reason across both log topics."""
-    parts = [_timed(spark, root, name).where(F.col("reason").isNotNull()).select("topic", "reason")
+    parts = [rejected(_timed(spark, root, name), "reason", ["reason"], keep=("topic",))
              for name in (AD_TOPIC, APP_TOPIC)]
     both = parts[0].unionByName(parts[1])
     return both.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records"))
