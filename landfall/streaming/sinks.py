@@ -126,3 +126,31 @@ def export_single_file(df: DataFrame, path: str, fmt: str = "text") -> None:
     work upstream). An existing target is never touched.
     """
     df.repartition(1).write.mode("errorifexists").format(fmt).save(path)
+
+
+def console_stream(stream: DataFrame, checkpoint: str, label: str | None = None, rows: int = 20,
+                   column: str | None = None):
+    """Start an append-only console query printing at most ``rows`` rows per micro-batch.
+
+    With ``label`` and ``column`` each printed line reads ``label> value``.
+    """
+    out = stream
+    if label is not None and column is not None:
+        out = stream.select(F.concat(F.lit(label + "> "), F.col(column)).alias(column))
+    return (out.writeStream.format("console").outputMode("append").option("numRows", rows)
+            .option("truncate", "false").option("checkpointLocation", checkpoint).start())
+
+
+def append_to_table(df: DataFrame, table: str, checkpoint: str | None = None):
+    """Append a batch frame to catalogue table ``table``, or start a stream appending to it.
+
+    A session that has already read the table sees rows a stream appended after
+    ``spark.catalog.refreshTable(table)``. A stream keeps a log of the files it wrote
+    in the table's folder and readers then list only those, so a table fed by a
+    stream should not also take batch appends.
+    """
+    if df.isStreaming:
+        return (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                .toTable(table))
+    df.write.mode("append").insertInto(table)
+    return None

@@ -311,3 +311,29 @@ def test_job5_keeps_padded_ids_apart(spark, scratch):
     assert temps == [("a", 5.0), ("a", 5.0), ("a ", 8.0)]
     inserted = sorted(tuple(r) for r in db_plans.read_filter_id(spark, db).collect())
     assert ("a ", "6.0") not in inserted and ("a", "5.0") not in inserted
+
+
+def test_append_to_table_batch_and_stream(spark, scratch):
+    batch_table, stream_table = (f"readings_{uuid.uuid4().hex[:8]}" for _ in range(2))
+    for name in (batch_table, stream_table):
+        spark.sql(f"CREATE TABLE {name} (id STRING, timestamp BIGINT, temperature DOUBLE, seq BIGINT) "
+                  "USING parquet")
+    rows = reading_rows()
+    sinks.append_to_table(spark.createDataFrame(rows[:5], READING), batch_table)
+    sinks.append_to_table(spark.createDataFrame(rows[5:9], READING), batch_table)
+    path = stream_input(spark, f"{scratch}/in", rows, parts=2)
+    q = sinks.append_to_table(readings_stream(spark, path), stream_table, f"{scratch}/ck")
+    q.processAllAvailable()
+    q.stop()
+    spark.catalog.refreshTable(stream_table)
+    assert spark.table(batch_table).count() == 9
+    assert spark.table(stream_table).count() == len(rows)
+
+
+def test_console_stream_prints_labelled_lines(spark, scratch):
+    path = stream_input(spark, f"{scratch}/in", reading_rows(), parts=1)
+    routed = jobs.routed_lines(readings_stream(spark, path))
+    q = sinks.console_stream(routed, f"{scratch}/ck", "main", rows=2, column="line")
+    q.processAllAvailable()
+    q.stop()
+    assert q.lastProgress["numInputRows"] == len(reading_rows())
