@@ -105,11 +105,9 @@ def labelled_console(spark: SparkSession, root: str, rows: int = 20) -> DataFram
 
     A bounded preview is printed; the returned frame holds every labelled line.
     """
-    r = routed_lines(spark.read.schema(schemas.READING).parquet(table_path(root, "sensor_readings")))
-    out = None
-    for branch in ("main", "side"):
-        part = sinks.labelled(r.where(F.col("route") == branch), branch, "line")
-        out = part if out is None else out.unionByName(part)
+    r = routed_lines(read_table(spark, root, "sensor_readings"))
+    out = r.select(F.col("route").alias("label"),
+                   F.concat(F.col("route"), F.lit("> "), F.col("line")).alias("text"))
     sinks.console(out.select("text"), None, rows)
     return out
 
