@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every landing job benefits from: adaptive execution re-plans joins and
-# coalesces small shuffle partitions at runtime, and splits skewed join partitions.
+# coalesces small shuffle partitions at runtime, and splits skewed join partitions;
+# streaming state (latest value per key) lives in RocksDB on local disk rather than
+# on the JVM heap, and checkpoints only its changes.
 TUNED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
