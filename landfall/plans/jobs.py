@@ -85,7 +85,7 @@ def route_and_land(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "route_and_land")
     q = route_and_land_job(readings_stream(spark, table_path(root, "sensor_readings")),
                            f"{base}/main", f"{base}/side", f"{base}/quarantine",
-                           StreamOptions(f"{base}/checkpoint", available_now=True))
+                           StreamOptions(f"{base}/checkpoint", available_now=True), console_rows=5)
     await_all([q])
     return read_routed(spark, f"{base}/main", f"{base}/side")
 
@@ -218,7 +218,8 @@ def topic_sql(spark: SparkSession, root: str) -> DataFrame:
 def _run_topic_sql(spark: SparkSession, root: str) -> str:
     stream = topic_records_stream(spark, table_path(root, "ad_log_messages"))
     base = run_folder(spark, "topic_sql")
-    q = topic_sql_job(stream, f"{base}/result", StreamOptions(f"{base}/checkpoint", available_now=True))
+    q = topic_sql_job(stream, f"{base}/result", StreamOptions(f"{base}/checkpoint", available_now=True),
+                      console_rows=5)
     await_all([q])
     return base
 
