@@ -178,3 +178,21 @@ def dedup_ad_retries(spark: SparkSession, root: str) -> DataFrame:
     r = topic_records(spark, root, AD_TOPIC)
     return dedup.first_of_copies(r, ["key", "value"], ["timestamp", "partition", "offset"],
                                  ["topic", "partition", "offset"])
+
+
+def producer_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC append day, ad records and how many of them are producer retries.
+
+    A retry is a record whose key and payload bytes equal those of an earlier record
+    (smaller timestamp, then partition, then offset). Records and first copies are
+    counted per day by two aggregations, so no record-level join is needed.
+    """
+    r = topic_records(spark, root, AD_TOPIC)
+    per_day = r.groupBy(day_key(instant_ms("timestamp")).alias("append_day")).agg(
+        F.count(F.lit(1)).alias("records"))
+    first = dedup.first_of_copies(r, ["key", "value"], ["timestamp", "partition", "offset"], ["timestamp"])
+    kept = first.groupBy(day_key(instant_ms("timestamp")).alias("append_day")).agg(
+        F.count(F.lit(1)).alias("_kept"))
+    joined = per_day.join(kept, "append_day", "left")
+    return joined.select("append_day", "records",
+                         (F.col("records") - F.coalesce(F.col("_kept"), F.lit(0))).alias("retries"))

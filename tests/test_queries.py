@@ -19,7 +19,7 @@ LIBRARY_QUERIES = {
         "silent_allowed_sensors", "split_matched", "allowed_latest_per_key", "key_first_load",
         "allow_list_refresh", "sensor_gaps"]},
     **{n: getattr(topics, n) for n in ["ingest_hour_shanghai", "ingest_day_shanghai", "dedup_ad_retries",
-                                        "describe_time_records"]},
+                                        "describe_time_records", "producer_retries"]},
     **{n: getattr(jobs, n) for n in ["route_and_land", "daily_route_counts", "archive_readings",
                                       "stream_latest_per_key"]},
 }
