@@ -47,6 +47,7 @@ def test_day_key_ignores_session_zone(spark, tz):
 
 
 def test_decode_replaces_invalid_bytes(spark):
+    # Made-up payloads for the test, some deliberately invalid UTF-8.
     values = [bytearray(b"a\xffb"), bytearray("中文 é".encode()), bytearray(b""), bytearray(b"x\r\n"),
               bytearray(b"\xe4\xb8\xad\xe6")]
     got = [r[0] for r in one_col(spark, values, "v binary").select(decode_utf8("v")).collect()]
@@ -70,6 +71,7 @@ def test_fields_and_nth_token(spark):
 
 
 def test_epoch_field_reasons(spark):
+    # Made-up lines for the test, with broken time fields.
     lines = ["1748736025590 x", "", "abc x", " 1 x", "9223372036854775807 x",
              "99999999999999999999999999 x", "-62135596800000 x", "-62135596800001 x", "1748736025 x",
              "+5 x", "1-2 x", "0012 x", "123\n"]
@@ -87,6 +89,7 @@ def test_missing_time_field(spark):
     assert [tuple(r) for r in df.select(ms, reason).collect()] == [(None, "missing"), (1748736025590, None)]
 
 
+# Made-up ad lines for the test: well-formed, badly quoted and wrongly sized records.
 QUOTED_CASES = [
     "1 'a b' c d e", "1 'it''s' b c d", "1 a b c d", "1 '' b c d", "1 a b", "1 a b c d e",
     "", "'x'y b c d e", "1 'unclosed b c d", "1 'a'' b c d", " a b c d", "1 a b c ''",

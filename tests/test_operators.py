@@ -70,6 +70,7 @@ def test_merge_values_update_else_insert_idempotent(spark):
 
 
 def test_first_of_copies_groups_null_keys(spark):
+    # Made-up messages for the test: retries with and without keys.
     df = spark.createDataFrame(
         [(None, b"x", "t", 0, 5, 1), (None, b"x", "t", 1, 2, 1), (b"k", b"x", "t", 0, 7, 2), (b"k", b"y", "t", 0, 8, 1)],
         "key binary, value binary, topic string, partition int, offset long, timestamp long")
