@@ -101,12 +101,13 @@ def distinct_sensors_per_day(spark: SparkSession, root: str) -> DataFrame:
     return r.distinct().groupBy("dt").agg(F.count(F.lit(1)).alias("sensors"))
 
 
-def approx_temperature_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+def approx_temperature_quantiles(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
     """Per sensor, approximate median and 95th percentile of finite temperatures.
 
     ``percentile_approx`` keeps a mergeable quantile summary per key, so a hot
     sensor is summarised in every task before the shuffle; the returned values are
-    readings of the group with rank error at most ``1 / accuracy``.
+    readings of the group with rank error at most ``1 / accuracy`` (0.1% by default,
+    ten times inside a 1% bound, with summaries a tenth the size of the 0.01% setting).
     """
     r = _distinct_readings(spark, root).where(F.col("id").isNotNull() & finite("temperature"))
     q = F.percentile_approx("temperature", [0.5, 0.95], accuracy)

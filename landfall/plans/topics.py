@@ -129,7 +129,7 @@ def ad_lateness_by_day(spark: SparkSession, root: str) -> DataFrame:
                  F.max("lag_ms").alias("max_lag_ms")))
 
 
-def ingest_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+def ingest_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
     """Per UTC append day: approximate 50th, 95th and 99th percentile of ingestion delay."""
     lags = _lags(spark, root).withColumn("day", day_key("append_ms"))
     q = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy)
