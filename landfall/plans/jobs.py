@@ -156,8 +156,11 @@ def _land_topic(spark: SparkSession, root: str, name: str, table: str | None,
 
 
 def land_topic_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Job 2: land the ad topic's lines under ``dt=`` of field 0, then read them back."""
-    base = _land_topic(spark, root, "ad_log_messages", None, 0)
+    """Job 2: land the ad topic's lines under ``dt=`` of field 0, then read them back.
+
+    Each batch also publishes the partitions it wrote to an external catalogue table.
+    """
+    base = _land_topic(spark, root, "ad_log_messages", f"ad_lines_{uuid.uuid4().hex[:8]}", 0)
     return sinks.read_landed_lines(spark, f"{base}/lines", ["dt"])
 
 
