@@ -46,3 +46,15 @@ def test_latest_per_key_combines_map_side(spark, root):
 def test_top_ads_limits_before_the_shuffle(spark, root):
     text = plan(topics.top_ads_per_day(spark, root))
     assert "WindowGroupLimit" in text
+
+
+def test_day_filter_prunes_landed_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from landfall.streaming import sinks
+    root = str(tmp_path / "lines")
+    df = spark.createDataFrame([("20250601", "a"), ("20250602", "b")], "dt string, line string")
+    sinks.write_batch(df, root, 0, ["dt"], fmt="text")
+    landed = sinks.read_landed_lines(spark, root, ["dt"]).where(F.col("dt") == "20250601")
+    text = plan(landed)
+    assert "PartitionFilters: [isnotnull(dt" in text and "(dt#" in text
+    assert [tuple(r) for r in landed.collect()] == [("20250601", "a")]
