@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,12 +47,14 @@ def routed_lines(readings: DataFrame, threshold: float = THRESHOLD, tz: str = "U
 
 def route_and_land_job(stream: DataFrame, main_root: str, side_root: str, quarantine_root: str,
                        options: StreamOptions, threshold: float = THRESHOLD, tz: str = "UTC",
-                       console_rows: int = 0, labels: dict[str, str] | None = None) -> StreamingQuery:
+                       console_rows: int = 0, labels: dict[str, str] | None = None,
+                       on_error: str = "quarantine") -> StreamingQuery:
     """Route readings at ``threshold`` and land ``main`` and ``side`` lines under ``nc_date=``.
 
     One pass of the source feeds every sink: the batch is cached once, each branch is
-    written to its own root, readings without a timestamp go to the quarantine, and
-    with ``console_rows`` a labelled preview of each branch is printed.
+    written to its own root, readings without a timestamp go to the quarantine (or,
+    with ``on_error="fail"``, stop the job before anything of the batch is written),
+    and with ``console_rows`` a labelled preview of each branch is printed.
     """
     labels = labels or {"main": "main", "side": "side"}
     routed = routed_lines(stream, threshold, tz)
@@ -69,8 +71,18 @@ def route_and_land_job(stream: DataFrame, main_root: str, side_root: str, quaran
         bad = batch.where(F.col("_unplaced")).select(*schemas.READING.fieldNames())
         sinks.write_batch(bad, quarantine_root, batch_id)
 
-    return start(routed, sinks.fan_out(land("main", main_root), land("side", side_root), quarantine),
-                 options)
+    steps = [land("main", main_root), land("side", side_root), quarantine]
+    if on_error == "fail":
+        steps = [fail_on(F.col("_unplaced"), "readings without a timestamp"), *steps[:2]]
+    return start(routed, sinks.fan_out(*steps), options)
+
+
+def fail_on(bad: Column, what: str) -> sinks.BatchSink:
+    """A batch step that raises when any row matches ``bad``, before later steps write."""
+    def check(batch: DataFrame, batch_id: int) -> None:
+        if batch.where(bad).limit(1).count():
+            raise ValueError(f"batch {batch_id} holds {what}")
+    return check
 
 
 def read_routed(spark: SparkSession, main_root: str, side_root: str) -> DataFrame:
@@ -116,7 +128,7 @@ def labelled_console(spark: SparkSession, root: str, rows: int = 20) -> DataFram
 
 def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options: StreamOptions,
                    time_field: int = 0, tz: str = "UTC", table: str | None = None,
-                   fmt: str = "text") -> StreamingQuery:
+                   fmt: str = "text", on_error: str = "quarantine") -> StreamingQuery:
     """Land each record's line under ``dt=`` of its time field; quarantine the rest.
 
     Text files end each line with LF and are read back splitting at LF only, so a
@@ -124,6 +136,8 @@ def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options:
     traces) are landed with ``fmt="parquet"`` so that each reads back whole. With
     ``table`` (an external table partitioned by ``dt, batch`` over ``root``), the
     partitions each batch writes are published to the catalogue after the write.
+    With ``on_error="fail"`` a record with an invalid time field stops the job before
+    anything of its batch is landed, instead of going to the quarantine.
     """
     lines = with_time_field(with_line(stream), time_field, tz=tz)
     spark = stream.sparkSession
@@ -139,7 +153,10 @@ def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options:
         bad = batch.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "line", "reason")
         sinks.write_batch(bad, quarantine_root, batch_id)
 
-    return start(lines, sinks.fan_out(land, quarantine), options)
+    steps = [land, quarantine]
+    if on_error == "fail":
+        steps = [fail_on(F.col("reason").isNotNull(), "records with an invalid time field"), land]
+    return start(lines, sinks.fan_out(*steps), options)
 
 
 def _land_topic(spark: SparkSession, root: str, name: str, table: str | None,

@@ -337,3 +337,13 @@ def test_console_stream_prints_labelled_lines(spark, scratch):
     q.processAllAvailable()
     q.stop()
     assert q.lastProgress["numInputRows"] == len(reading_rows())
+
+
+def test_fail_mode_stops_before_landing(spark, scratch):
+    rows = [("s", T0, 1.0, 0), ("s", None, 2.0, 1)]
+    path = stream_input(spark, f"{scratch}/in", rows, parts=1)
+    q = jobs.route_and_land_job(readings_stream(spark, path), f"{scratch}/main", f"{scratch}/side",
+                                f"{scratch}/q", StreamOptions(f"{scratch}/ck", available_now=True), on_error="fail")
+    with pytest.raises(Exception, match="without a timestamp"):
+        jobs.await_all([q])
+    assert not sinks.path_exists(spark, f"{scratch}/main")
