@@ -233,3 +233,29 @@ def sensor_gaps(spark: SparkSession, root: str, min_gap_ms: int = 3_600_000,
     gaps = prev.where(F.col("timestamp") - F.col("_prev") > F.lit(min_gap_ms))
     return gaps.select("id", F.col("_prev").alias("gap_start"), F.col("timestamp").alias("gap_end"),
                        (F.col("timestamp") - F.col("_prev")).alias("gap_ms"))
+
+
+def sensor_report_delay(spark: SparkSession, root: str, accuracy: int = 1_000,
+                        block_rows: int = 1_000_000) -> DataFrame:
+    """Per sensor, how far its readings trail the stream clock when they arrive.
+
+    After replay removal, a reading's delay is the stream clock before it (the
+    greatest timestamp at smaller positions, a blocked running max over ``seq``)
+    minus its own timestamp, or 0 when it is not behind. Output: id, readings (with a
+    clock before them), late_readings (delay above 0), approximate p50_ms and p95_ms,
+    and the exact max_ms. Sensors whose late data keeps reopening old day partitions
+    stand out by their high quantiles.
+    """
+    r = _distinct_readings(spark, root)
+    clocked = ordered.blocked_running(r, F.col("timestamp"), "max", "_clock", order=["seq"],
+                                      block=ordered.stream_position_block("seq", block_rows),
+                                      inclusive=False)
+    timed = _placed(clocked).where(F.col("_clock").isNotNull())
+    delay = F.greatest(F.col("_clock") - F.col("timestamp"), F.lit(0))
+    q = F.percentile_approx("delay_ms", [0.5, 0.95], accuracy)
+    return (timed.withColumn("delay_ms", delay).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(F.col("delay_ms") > 0, 1)).alias("late_readings"),
+                 q.alias("_q"), F.max("delay_ms").alias("max_ms"))
+            .select("id", "readings", "late_readings", F.col("_q")[0].alias("p50_ms"),
+                    F.col("_q")[1].alias("p95_ms"), "max_ms"))

@@ -266,3 +266,22 @@ def test_rolled_files_end_with_suffix(spark, topic_root):
     placed = sum(1 for r in brute_force.rows(topic_root, "sensor_readings") if r["timestamp"] is not None)
     assert sum(r["lines"] for r in files) == placed
     assert all(r["file"].endswith(".log") for r in files)
+
+
+def test_sensor_report_delay(spark, topic_root):
+    seen = {}
+    for r in brute_force.rows(topic_root, "sensor_readings"):
+        seen[r["seq"]] = r
+    clock, delays = None, defaultdict(list)
+    for seq in sorted(seen):
+        r = seen[seq]
+        if clock is not None and r["id"] is not None and r["timestamp"] is not None:
+            delays[r["id"]].append(max(clock - r["timestamp"], 0))
+        if r["timestamp"] is not None:
+            clock = r["timestamp"] if clock is None else max(clock, r["timestamp"])
+    got = readings.sensor_report_delay(spark, topic_root).collect()
+    assert {r["id"] for r in got} == set(delays)
+    for r in got:
+        v = delays[r["id"]]
+        assert (r["readings"], r["late_readings"], r["max_ms"]) == (len(v), sum(1 for x in v if x > 0), max(v))
+        assert brute_force.rank_ok(v, r["p50_ms"], 0.5) and brute_force.rank_ok(v, r["p95_ms"], 0.95)
