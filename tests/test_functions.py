@@ -132,3 +132,11 @@ def test_time_records_agree_with_brute_force(spark):
     got = {r[0]: list(r[1:]) for r in time_records(df, keep=("i",)).collect()}
     want = {i: brute_force.parse_quoted(v)[0] for i, v in enumerate(cases)}
     assert got == {i: f for i, f in want.items() if f is not None}
+
+
+def test_processing_time_key_is_today_in_the_zone(spark):
+    import datetime
+    from landfall.functions.time import processing_time_key
+    got = spark.range(1).select(processing_time_key("Asia/Shanghai", "yyyyMMdd")).first()[0]
+    now = datetime.datetime.now(datetime.timezone(datetime.timedelta(hours=8)))
+    assert got in {now.strftime("%Y%m%d"), (now - datetime.timedelta(minutes=5)).strftime("%Y%m%d")}

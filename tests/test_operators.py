@@ -150,3 +150,10 @@ def test_allow_list_keeps_a_sub_multiset(spark, reading_ids, key_ids):
     kept = sorted(r["seq"] for r in lookup.allow_list(df, keys).collect())
     allowed = {k for k in key_ids if k is not None}
     assert kept == [i for i, k in enumerate(reading_ids) if k in allowed]
+
+
+def test_route_first_matching_rule_wins(spark):
+    df = readings(spark, [("a", 1, 70.0, 0), ("b", 2, 65.0, 1), ("c", 3, None, 2), ("d", 4, 10.0, 3)])
+    t = F.col("temperature")
+    routed = routing.route(df, [("alarm", t > 68), ("warm", t > 60)], "normal")
+    assert {r["seq"]: r["route"] for r in routed.collect()} == {0: "alarm", 1: "warm", 2: "normal", 3: "normal"}
