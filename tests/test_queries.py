@@ -17,14 +17,15 @@ LIBRARY_QUERIES = {
         "typed_readings", "dedup_readings", "latest_per_key", "hot_alarm_counts", "sensor_daily_stats",
         "distinct_sensors_per_day", "alarm_episodes", "late_readings", "lookup_keys", "allow_list",
         "silent_allowed_sensors", "split_matched", "allowed_latest_per_key", "key_first_load",
-        "allow_list_refresh", "sensor_gaps"]},
+        "allow_list_refresh", "sensor_gaps", "running_level"]},
     **{n: getattr(topics, n) for n in ["ingest_hour_shanghai", "ingest_day_shanghai", "dedup_ad_retries",
                                         "describe_time_records", "producer_retries"]},
     **{n: getattr(jobs, n) for n in ["route_and_land", "daily_route_counts", "archive_readings",
                                       "stream_latest_per_key"]},
 }
 # The streaming form of a query, compared with the oracle of the query it must equal.
-STREAM_FORMS = {"allow_list_refresh": jobs.allow_list_refresh_stream}
+STREAM_FORMS = {"allow_list_refresh": jobs.allow_list_refresh_stream,
+                "running_level_stream": jobs.running_level_stream}
 
 
 def root_of(data_dir, folder):
