@@ -21,7 +21,7 @@ LIBRARY_QUERIES = {
     **{n: getattr(topics, n) for n in ["ingest_hour_shanghai", "ingest_day_shanghai", "dedup_ad_retries",
                                         "describe_time_records", "producer_retries"]},
     **{n: getattr(jobs, n) for n in ["route_and_land", "daily_route_counts", "archive_readings",
-                                      "stream_latest_per_key"]},
+                                      "stream_latest_per_key", "labelled_console"]},
 }
 # The streaming form of a query, compared with the oracle of the query it must equal.
 STREAM_FORMS = {"allow_list_refresh": jobs.allow_list_refresh_stream,
