@@ -347,3 +347,12 @@ def test_fail_mode_stops_before_landing(spark, scratch):
     with pytest.raises(Exception, match="without a timestamp"):
         jobs.await_all([q])
     assert not sinks.path_exists(spark, f"{scratch}/main")
+
+
+def test_console_helpers_label_and_bound_output(spark, capsys):
+    df = spark.createDataFrame([(f"l{i}",) for i in range(30)], "line string")
+    sinks.console(df, "side", rows=3, column="line")
+    printed = capsys.readouterr().out
+    assert "side> l0" in printed and "only showing top 3 rows" in printed
+    labelled = sinks.labelled(df, "main", "line")
+    assert labelled.columns == ["label", "text"] and labelled.where("text = 'main> l29'").count() == 1
