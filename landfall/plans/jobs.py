@@ -48,13 +48,15 @@ def routed_lines(readings: DataFrame, threshold: float = THRESHOLD, tz: str = "U
 def route_and_land_job(stream: DataFrame, main_root: str, side_root: str, quarantine_root: str,
                        options: StreamOptions, threshold: float = THRESHOLD, tz: str = "UTC",
                        console_rows: int = 0, labels: dict[str, str] | None = None,
-                       on_error: str = "quarantine") -> StreamingQuery:
+                       on_error: str = "quarantine", files_per_day: int | None = None) -> StreamingQuery:
     """Route readings at ``threshold`` and land ``main`` and ``side`` lines under ``nc_date=``.
 
     One pass of the source feeds every sink: the batch is cached once, each branch is
     written to its own root, readings without a timestamp go to the quarantine (or,
     with ``on_error="fail"``, stop the job before anything of the batch is written),
-    and with ``console_rows`` a labelled preview of each branch is printed.
+    and with ``console_rows`` a labelled preview of each branch is printed. With
+    ``files_per_day`` each day of a batch is written by that many writers (see
+    :func:`landfall.streaming.sinks.write_batch`) instead of one file per task and day.
     """
     labels = labels or {"main": "main", "side": "side"}
     routed = routed_lines(stream, threshold, tz)
@@ -62,7 +64,8 @@ def route_and_land_job(stream: DataFrame, main_root: str, side_root: str, quaran
     def land(branch: str, root: str):
         def sink(batch: DataFrame, batch_id: int) -> None:
             lines = batch.where(~F.col("_unplaced") & (F.col("route") == branch)).select("nc_date", "line")
-            sinks.write_batch(lines, root, batch_id, ["nc_date"], fmt="text")
+            sinks.write_batch(lines, root, batch_id, ["nc_date"], fmt="text",
+                              files_per_partition=files_per_day)
             if console_rows:
                 sinks.console(lines, labels[branch], console_rows, "line")
         return sink
@@ -128,7 +131,8 @@ def labelled_console(spark: SparkSession, root: str, rows: int = 20) -> DataFram
 
 def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options: StreamOptions,
                    time_field: int = 0, tz: str = "UTC", table: str | None = None,
-                   fmt: str = "text", on_error: str = "quarantine") -> StreamingQuery:
+                   fmt: str = "text", on_error: str = "quarantine",
+                   files_per_day: int | None = None) -> StreamingQuery:
     """Land each record's line under ``dt=`` of its time field; quarantine the rest.
 
     Text files end each line with LF and are read back splitting at LF only, so a
@@ -144,7 +148,7 @@ def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options:
 
     def land(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(F.col("reason").isNull()).select("dt", "line")
-        sinks.write_batch(good, root, batch_id, ["dt"], fmt=fmt)
+        sinks.write_batch(good, root, batch_id, ["dt"], fmt=fmt, files_per_partition=files_per_day)
         if table:
             days = [r.dt for r in good.select("dt").distinct().collect()]
             catalog.publish_partitions(spark, table, [{"dt": d, sinks.BATCH_COLUMN: batch_id} for d in days])

@@ -67,6 +67,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def has_partitions(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds at least one ``name=value`` partition directory.
+
+    Only the top level of ``root`` is listed: one entry per partition value.
+    """
+    if not path_exists(spark, root):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any("=" in st.getPath().getName() and not st.getPath().getName().startswith((".", "_"))
+               for st in fs.listStatus(hpath))
+
+
 def read_landed_lines(spark: SparkSession, root: str, partition_by: Sequence[str] = ("dt",),
                       line: str = "line") -> DataFrame:
     """Lines landed below ``root`` with their partition values, read back as strings.
@@ -76,12 +90,16 @@ def read_landed_lines(spark: SparkSession, root: str, partition_by: Sequence[str
     schema = T.StructType([T.StructField("value", T.StringType())]
                           + [T.StructField(p, T.StringType()) for p in partition_by]
                           + [T.StructField(BATCH_COLUMN, T.LongType())])
+    if not has_partitions(spark, root):
+        return spark.createDataFrame([], schema).select(*partition_by, F.col("value").alias(line))
     landed = spark.read.schema(schema).option("basePath", root).option("lineSep", "\n").text(root)
     return landed.select(*partition_by, F.col("value").alias(line))
 
 
 def read_landed(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Rows landed below ``root`` in ``fmt`` with a declared schema (partition columns included)."""
+    if not has_partitions(spark, root):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).option("basePath", root).load(root)
 
 

@@ -356,3 +356,30 @@ def test_console_helpers_label_and_bound_output(spark, capsys):
     assert "side> l0" in printed and "only showing top 3 rows" in printed
     labelled = sinks.labelled(df, "main", "line")
     assert labelled.columns == ["label", "text"] and labelled.where("text = 'main> l29'").count() == 1
+
+
+def test_landing_job_spreads_a_day_over_writers(spark, scratch):
+    rows = [("s", T0 + i, 1.0, i) for i in range(40)]
+    path = stream_input(spark, f"{scratch}/in", rows, parts=1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        q = jobs.route_and_land_job(readings_stream(spark, path), f"{scratch}/main", f"{scratch}/side",
+                                    f"{scratch}/q", StreamOptions(f"{scratch}/ck", available_now=True),
+                                    files_per_day=4)
+        jobs.await_all([q])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [f for _, _, fs in os.walk(f"{scratch}/main") for f in fs if f.startswith("part-") and not f.endswith(".crc")]
+    assert len(files) > 1
+    assert jobs.read_routed(spark, f"{scratch}/main", f"{scratch}/side").count() == 40
+
+
+def test_an_empty_branch_reads_back_as_no_rows(spark, scratch):
+    rows = [("s", T0 + i, 1.0, i) for i in range(5)]
+    path = stream_input(spark, f"{scratch}/in", rows, parts=1)
+    q = jobs.route_and_land_job(readings_stream(spark, path), f"{scratch}/main", f"{scratch}/side",
+                                f"{scratch}/q", StreamOptions(f"{scratch}/ck", available_now=True))
+    jobs.await_all([q])
+    landed = jobs.read_routed(spark, f"{scratch}/main", f"{scratch}/side")
+    assert sorted(r["route"] for r in landed.collect()) == ["main"] * 5
+    assert sinks.read_landed(spark, f"{scratch}/q", jobs.LEVEL_OUT).count() == 0
