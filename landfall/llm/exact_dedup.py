@@ -54,7 +54,8 @@ def register_batch(docs: DataFrame, table: str, batch: str, id_col: str = "doc_i
          .createOrReplaceTempView(view))
         spark.sql(f"INSERT INTO {table} PARTITION (batch = '{batch}') SELECT digest, new_id FROM {view}")
         spark.catalog.dropTempView(view)
-    known = groups.join(older.withColumn("known", F.lit(True)), "digest", "left")
+    # Written out, so that the join with the documents can be split where one text has many copies.
+    known = groups.join(older.withColumn("known", F.lit(True)), "digest", "left").checkpoint()
     return (digests.join(known, "digest")
             .select("doc_id", "digest",
                     F.when(F.col("known"), F.col("old_id")).otherwise(F.col("new_id")).alias("keep_id"),
