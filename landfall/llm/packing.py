@@ -20,8 +20,8 @@ TOKEN = r"\s*(?:[\p{L}\p{N}]+|[^\s\p{L}\p{N}])|\s+$"
 MAX_TOKENS = 2048
 BATCH_TOKENS = 65_536
 BUCKETS = 12
-ROWS_PER_CELL = 1_000_000
-LEAST_CELLS = 16
+ROWS_PER_CELL = 100_000
+LEAST_CELLS = 64
 
 
 def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:

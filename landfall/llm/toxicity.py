@@ -185,7 +185,7 @@ def _scorer(lexicon: Lexicon) -> Callable[[pa.Array], list]:
     return score
 
 
-def without_copies(texts: list[set[bytes]]) -> list[set[bytes]]:
+def without_copies(texts: list[tuple[bytes, ...]]) -> list[tuple[bytes, ...]]:
     """One of each group of near copies: texts that share three minimum hashes of their words."""
     seen: set[tuple] = set()
     out = []
@@ -205,8 +205,9 @@ def learn_lexicon(toxic: Iterable[str], clean: Iterable[str]) -> Lexicon:
     holders. Copies among the toxic texts count once, as their words say nothing new. A stem
     is also sought misspelled if no clean text then holds it.
     """
-    bad = without_copies([words_of(t) for t in sorted(set(toxic))])
-    good = [words_of(t) for t in set(clean)]
+    shared: dict[bytes, bytes] = {}
+    bad, good = ([tuple(shared.setdefault(w, w) for w in words_of(t)) for t in sorted(set(x))] for x in (toxic, clean))
+    bad = without_copies(bad)
     share = len(bad) / max(1, len(bad) + len(good))
     rarity = math.log(100 * (1 + len(set().union(*bad))))
     least = rarity / -math.log(share) if 0 < share < 1 else math.inf
