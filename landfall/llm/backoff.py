@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.llm.hashing import CHAIN, mix, word_hashes
+from landfall.llm.mapping import pieces
 from landfall.llm.text import documents
 from landfall.session import checkpoint_root
 
@@ -31,6 +32,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 # history leaves something for unseen words.
 GOOD_TURING = 5
 FIXED = 0.1
+# Text in one batch: larger batches ask for fewer pairs in all and take about 25 times this in memory.
+BATCH_BYTES = 10 << 20
 
 ENCODED = "batch bigint, ids array<bigint>, train binary, sizes binary, words binary, codes binary"
 ASKED = "batch bigint, part int, words binary, word_counts binary, pairs binary, pair_counts binary"
@@ -71,7 +74,7 @@ def cuts(ascending: np.ndarray, parts: int) -> np.ndarray:
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
-    for i, batch in enumerate(b for b in batches if len(b)):
+    for i, batch in enumerate(p for b in batches for p in pieces(b, "text", BATCH_BYTES)):
         words, first = word_hashes(batch["text"])
         tokens = np.insert(words, first[1:], END)
         distinct, codes = np.unique(tokens, return_inverse=True)

@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 BATCH_BYTES = 4 << 20
 
 
-def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``BATCH_BYTES`` of text; a longer text is alone."""
+def pieces(batch: pa.RecordBatch, column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text; a longer text is alone."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(batch):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 
