@@ -151,7 +151,7 @@ def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options:
         sinks.write_batch(good, root, batch_id, ["dt"], fmt=fmt, files_per_partition=files_per_day)
         if table:
             days = [r.dt for r in good.select("dt").distinct().collect()]
-            catalog.publish_partitions(spark, table, [{"dt": d, sinks.BATCH_COLUMN: batch_id} for d in days])
+            catalog.publish_partitions(spark, table, [{"dt": d, sinks.BATCH_COLUMN: sinks.output_batch(spark, batch_id)} for d in days])
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "line", "reason")
@@ -369,11 +369,11 @@ def running_level_job(stream: DataFrame, start_levels: DataFrame, state_root: st
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        steps = (batch.dropDuplicates(["seq"])
+        steps = (batch
                  .where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & finite("temperature")))
         if sinks.path_exists(spark, state_root):
             stored = spark.read.schema(LEVEL_STATE).parquet(state_root)
-            carried = (stored.where(F.col(sinks.BATCH_COLUMN) < batch_id).groupBy("id")
+            carried = (stored.where(F.col(sinks.BATCH_COLUMN) < sinks.output_batch(spark, batch_id)).groupBy("id")
                        .agg(F.max_by("level", sinks.BATCH_COLUMN).alias("_carried")))
         else:
             carried = spark.createDataFrame([], "id STRING, _carried DOUBLE")
@@ -397,7 +397,8 @@ def running_level_job(stream: DataFrame, start_levels: DataFrame, state_root: st
         finally:
             rows.unpersist()
 
-    return start(stream, sinks.fan_out(apply), options)
+    # Keyed state remembers the positions seen, so a reading replayed in a later batch counts once.
+    return start(stream.dropDuplicates(["seq"]), sinks.fan_out(apply), options)
 
 
 def running_level_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -102,13 +102,13 @@ def top_ads_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def approx_distinct_clients(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
     """Approximate distinct clients per ad and UTC event day.
 
-    A mergeable HLL sketch per group (about 1.6% standard error at ``lg_k=12``);
-    small groups stay in the sketch's exact list mode. The client id is prefixed
+    A mergeable theta sketch per group (about 1.6% standard error at ``lg_k=12``), which
+    is exact while a group has fewer clients than the sketch has entries. The client id is prefixed
     before hashing so that the empty string counts as a client.
     """
     d = _ad_days(spark, root)
-    sketch = F.hll_sketch_agg(F.concat(F.lit("c:"), F.col("clientId")), lg_k)
-    return (d.groupBy("dt", "aId").agg(F.hll_sketch_estimate(sketch).alias("clients")))
+    sketch = F.theta_sketch_agg(F.concat(F.lit("c:"), F.col("clientId")), lg_k)
+    return (d.groupBy("dt", "aId").agg(F.theta_sketch_estimate(sketch).alias("clients")))
 
 
 def _valid(spark: SparkSession, root: str, name: str = AD_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:

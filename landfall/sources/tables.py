@@ -17,6 +17,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Files that one micro-batch takes unless told otherwise, so that a backlog is worked off in bounded batches.
+FILES_PER_BATCH = 1000
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet table read with its declared schema (see :mod:`landfall.schemas`)."""
     schema = schema or schemas.TABLES.get(name)
@@ -24,6 +28,13 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the file system that serves it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over ``path``: a directory, or one file whose folder holds others.
@@ -34,8 +45,8 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, fmt: str =
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, base = posixpath.split(path.rstrip("/"))
-    if "." in base and not base.startswith("."):
+    if is_file(spark, path):
+        folder, base = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", base).load(folder)
     return reader.load(path)
 
@@ -45,7 +56,7 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_readings")
 
 
-def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Sensor readings as a stream of Parquet files under ``path``."""
     return stream_files(spark, path, schemas.READING, max_files_per_trigger=max_files_per_trigger)
 
@@ -55,7 +66,7 @@ def topic_records(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name, schemas.TOPIC_RECORD)
 
 
-def topic_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Message-queue records replayed from Parquet files under ``path`` as a stream."""
     return stream_files(spark, path, schemas.TOPIC_RECORD, max_files_per_trigger=max_files_per_trigger)
 

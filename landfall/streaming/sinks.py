@@ -10,6 +10,7 @@ moves whole partition directories on commit.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,17 @@ BATCH_COLUMN = "batch"
 BatchSink = Callable[[DataFrame, int], None]
 
 
+def output_batch(spark: SparkSession, batch_id: int) -> int:
+    """The number under which the running streaming query stores batch ``batch_id``.
+
+    Batch ids restart at 0 with every new checkpoint, so they are prefixed with a checksum
+    of the query id, which lives with the checkpoint: a replay finds its own output, and a
+    new query never replaces that of an older one. Outside a query the id is taken as it is.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return (zlib.crc32(query.encode()) << 31) + batch_id if query else batch_id
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = (),
                 fmt: str = "parquet", suffix: str | None = None,
                 max_records_per_file: int | None = None, files_per_partition: int | None = None,
@@ -37,7 +49,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     ``suffix`` text lines are written through the CSV writer with quoting and
     escaping switched off, which lets the files end in ``.<suffix>``.
     """
-    out = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    out = df.withColumn(BATCH_COLUMN, F.lit(output_batch(df.sparkSession, batch_id)).cast("long"))
     if files_per_partition:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         out = out.repartition(*[F.col(p) for p in partition_by], salt)
@@ -121,13 +133,20 @@ def fan_out(*sinks: BatchSink, persist: bool = True) -> BatchSink:
     return run
 
 
-def console(df: DataFrame, label: str | None = None, rows: int = 20, column: str | None = None) -> None:
-    """Print a bounded preview of ``df``, each line prefixed with ``label> `` when given."""
+def console(df: DataFrame, label: str | None = None, rows: int | None = 20, column: str | None = None) -> None:
+    """Print a preview of ``df``, or every row with ``rows=None``, prefixed with ``label> `` when given.
+
+    All rows are fetched one partition at a time, so the driver never holds the whole result.
+    """
     if column is not None and label is not None:
         df = df.select(F.concat(F.lit(label + "> "), F.col(column)).alias(column))
     elif label is not None:
         df = df.select(F.lit(label).alias("label"), *df.columns)
-    df.show(rows, truncate=False)
+    if rows is None:
+        for row in df.toLocalIterator():
+            print(*row, sep="\t")
+    else:
+        df.show(rows, truncate=False)
 
 
 def labelled(df: DataFrame, label: str, column: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import time
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -383,3 +384,56 @@ def test_an_empty_branch_reads_back_as_no_rows(spark, scratch):
     landed = jobs.read_routed(spark, f"{scratch}/main", f"{scratch}/side")
     assert sorted(r["route"] for r in landed.collect()) == ["main"] * 5
     assert sinks.read_landed(spark, f"{scratch}/q", jobs.LEVEL_OUT).count() == 0
+
+
+def test_table_stored_as_folder_streams_like_one_file(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{root}/sensor_readings.parquet").repartition(3).write.parquet(
+        f"{scratch}/sensor_readings.parquet")
+    folder, file = (Counter(tuple(r) for r in jobs.route_and_land(spark, r).collect()) for r in (scratch, root))
+    assert folder == file and folder
+
+
+def archive_once(spark, rows, root, checkpoint):
+    source = f"{checkpoint}-source"
+    spark.createDataFrame(rows, READING).coalesce(1).write.mode("append").parquet(source)
+    jobs.archive_job(readings_stream(spark, source), root, f"{checkpoint}-bad",
+                     StreamOptions(checkpoint, available_now=True)).awaitTermination()
+
+
+def test_new_checkpoint_keeps_lines_landed_before(spark, scratch):
+    for i, name in enumerate("ab"):
+        archive_once(spark, [(name, 1_748_736_000_000, 1.0, i)], f"{scratch}/out", f"{scratch}/ck-{name}")
+    lines = [r["line"] for r in sinks.read_landed_lines(spark, f"{scratch}/out").collect()]
+    assert sorted(x.partition(",")[0] for x in lines) == ["SensorReading(a", "SensorReading(b"]
+
+
+def test_later_upsert_applies(spark):
+    db = derby(spark)
+    for batch_id, value in enumerate((5.0, 6.0)):
+        rows = spark.createDataFrame([("a", 10, value, 1), (f"new{batch_id}", 10, value, 2)], READING)
+        table = db_plans.jdbc_upsert(spark, db, rows, batch_id=batch_id)
+    got = {r[0]: r[1] for r in table.collect()}
+    assert (got["a"], got["new0"], got["new1"]) == (6.0, 5.0, 6.0)
+
+
+def test_upsert_refuses_a_key_the_database_would_cut(spark):
+    rows = spark.createDataFrame([("k" * 4001, 10, 1.0, 1)], READING)
+    with pytest.raises(Exception, match="longer than 4000"):
+        db_plans.jdbc_upsert(spark, derby(spark), rows, batch_id=0)
+
+
+def test_running_level_counts_a_replay_in_a_later_batch_once(spark, scratch):
+    source = f"{scratch}/source"
+    levels = spark.createDataFrame([], "sensor string, start double")
+    for seqs in ((1, 2), (2, 3)):
+        spark.createDataFrame([("a", 1000 * s, float(s), s) for s in seqs], READING).coalesce(1).write.mode(
+            "append").parquet(source)
+        jobs.running_level_job(readings_stream(spark, source), levels, f"{scratch}/state", f"{scratch}/out",
+                               StreamOptions(f"{scratch}/ck", available_now=True)).awaitTermination()
+    assert sorted(r["level"] for r in spark.read.parquet(f"{scratch}/out").collect()) == [1.0, 3.0, 6.0]
+
+
+def test_console_prints_every_row(spark, capsys):
+    sinks.console(spark.range(50), rows=None)
+    assert capsys.readouterr().out.split() == [str(i) for i in range(50)]
