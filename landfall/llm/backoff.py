@@ -220,13 +220,23 @@ def _backoff(table: pa.Table) -> pa.Table:
     left, taken = (np.bincount(index, weights=np.concatenate([expand(r[k], np.float32) for r in rows]),
                                minlength=len(keys)) for k in ("left", "taken"))
     weight = np.log10(left) - np.log10(np.maximum(1 - taken, 1e-12))
-    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    texts, logs = [], []
     for r in rows:
-        texts, at = np.unique(expand(r["text"], np.uint32), return_inverse=True)
+        asking, at = np.unique(expand(r["text"], np.uint32), return_inverse=True)
         asked = weight[np.searchsorted(keys, expand(r["open"], np.uint64, True))]
-        out.append((np.full(len(texts), r["batch"]), texts.astype(np.int64), np.bincount(at, weights=asked)))
-    batch, text, log = (np.concatenate(x) for x in zip(*out))
-    return pa.table({"batch": batch, "text": text, "log": log})
+        texts.append(squeeze(asking, True))
+        logs.append(squeeze(np.bincount(at, weights=asked, minlength=len(asking))))
+    return pa.table({"batch": [r["batch"] for r in rows], "texts": pa.array(texts, pa.binary()),
+                     "logs": pa.array(logs, pa.binary())})
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """The summed backoff weights of each text of one batch, over all hash ranges."""
+    texts, at = np.unique(np.concatenate([expand(x, np.uint32, True) for x in table["texts"].to_pylist()]),
+                          return_inverse=True)
+    logs = np.concatenate([expand(x, np.float64) for x in table["logs"].to_pylist()])
+    return pa.table({"batch": pa.array([table["batch"][0].as_py()] * len(texts), pa.int64()),
+                     "text": texts.astype(np.int64), "log": np.bincount(at, weights=logs, minlength=len(texts))})
 
 
 def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -255,8 +265,8 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
     texts = scored.select("batch", F.posexplode("texts").alias("text", "t")).select(
         "batch", F.col("text").cast("bigint").alias("text"), "t.*")
     weights = (scored.select("batch", F.explode("histories").alias("h")).select("batch", "h.*")
-               .groupBy("part").applyInArrow(_backoff, "batch bigint, text bigint, log double")
-               .groupBy("batch", "text").agg(F.sum("log").alias("log")))
+               .groupBy("part").applyInArrow(_backoff, "batch bigint, texts binary, logs binary")
+               .groupBy("batch").applyInArrow(_gather, "batch bigint, text bigint, log double"))
     return texts.join(weights, ["batch", "text"], "left").select(
         F.col("id").alias("doc_id"), "held_out", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"),
         F.lit(words.tokens).cast("bigint").alias("train_tokens"),
