@@ -225,7 +225,7 @@ def _backoff(table: pa.Table) -> pa.Table:
         asking, at = np.unique(expand(r["text"], np.uint32), return_inverse=True)
         asked = weight[np.searchsorted(keys, expand(r["open"], np.uint64, True))]
         texts.append(squeeze(asking, True))
-        logs.append(squeeze(np.bincount(at, weights=asked, minlength=len(asking))))
+        logs.append(squeeze(np.bincount(at, weights=asked, minlength=len(asking)).astype(np.float64)))
     return pa.table({"batch": [r["batch"] for r in rows], "texts": pa.array(texts, pa.binary()),
                      "logs": pa.array(logs, pa.binary())})
 
@@ -236,7 +236,7 @@ def _gather(table: pa.Table) -> pa.Table:
                           return_inverse=True)
     logs = np.concatenate([expand(x, np.float64) for x in table["logs"].to_pylist()])
     return pa.table({"batch": pa.array([table["batch"][0].as_py()] * len(texts), pa.int64()),
-                     "text": texts.astype(np.int64), "log": np.bincount(at, weights=logs, minlength=len(texts))})
+                     "text": texts.astype(np.int64), "log": np.bincount(at, weights=logs, minlength=len(texts)).astype(np.float64)})
 
 
 def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,8 +4,7 @@ A block is a run of consecutive words, a quarter longer than the template. It ma
 it holds at least ``containment`` of the template's distinct words. Template words are
 ordered by how rare they are in the whole corpus; a matching block must hold one of the
 first few of them (prefix filter), so only blocks around those words are compared. A block
-has to fit into its text (length filter), and words of the template missing so far bound
-what it can still reach (positional filter: only windows that reach over the rare word count).
+ends with its text, and must have room for the words it needs (length and position filters).
 """
 
 from __future__ import annotations
