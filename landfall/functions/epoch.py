@@ -13,6 +13,12 @@ MAX_EPOCH_MS = 253402300799999
 _DIGITS = r"^-?[0-9]++\z"
 
 
+def placeable(ms: str | Column) -> Column:
+    """Whether a typed epoch millisecond exists and has a ``yyyyMMdd`` day."""
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.coalesce(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.lit(False))
+
+
 def epoch_field_check(token: Column, line: Column | None = None) -> tuple[Column, Column]:
     """Return ``(ms, reason)`` for a field that should be epoch milliseconds.
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall import schemas
+from landfall.functions.epoch import placeable
 from landfall.functions.time import day_key
 from landfall.operators import keyed, ordered, routing
 from landfall.operators.lookup import bounded_broadcast
@@ -41,8 +42,13 @@ def routed_lines(readings: DataFrame, threshold: float = THRESHOLD, tz: str = "U
                  day: str = "nc_date") -> DataFrame:
     """Readings as ``route, <day>, line``: branch tag, event day and the delimited line."""
     r = routing.threshold_split(readings, threshold)
-    return r.select("route", day_key("timestamp", tz).alias(day), reading_line().alias("line"),
-                    F.col("timestamp").isNull().alias("_unplaced"), *schemas.READING.fieldNames())
+    return r.select("route", placed_day(tz).alias(day), reading_line().alias("line"),
+                    (~placeable("timestamp")).alias("_unplaced"), *schemas.READING.fieldNames())
+
+
+def placed_day(tz: str = "UTC") -> Column:
+    """The day key of a reading, or NULL where its timestamp is missing or out of range."""
+    return day_key(F.when(placeable("timestamp"), F.col("timestamp")), tz)
 
 
 def route_and_land_job(stream: DataFrame, main_root: str, side_root: str, quarantine_root: str,
@@ -52,7 +58,7 @@ def route_and_land_job(stream: DataFrame, main_root: str, side_root: str, quaran
     """Route readings at ``threshold`` and land ``main`` and ``side`` lines under ``nc_date=``.
 
     One pass of the source feeds every sink: the batch is cached once, each branch is
-    written to its own root, readings without a timestamp go to the quarantine (or,
+    written to its own root, readings without a usable timestamp go to the quarantine (or,
     with ``on_error="fail"``, stop the job before anything of the batch is written),
     and with ``console_rows`` a labelled preview of each branch is printed. With
     ``files_per_day`` each day of a batch is written by that many writers (see
@@ -76,7 +82,7 @@ def route_and_land_job(stream: DataFrame, main_root: str, side_root: str, quaran
 
     steps = [land("main", main_root), land("side", side_root), quarantine]
     if on_error == "fail":
-        steps = [fail_on(F.col("_unplaced"), "readings without a timestamp"), *steps[:2]]
+        steps = [fail_on(F.col("_unplaced"), "readings without a usable timestamp"), *steps[:2]]
     return start(routed, sinks.fan_out(*steps), options)
 
 
@@ -135,10 +141,10 @@ def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options:
                    files_per_day: int | None = None) -> StreamingQuery:
     """Land each record's line under ``dt=`` of its time field; quarantine the rest.
 
-    Text files end each line with LF and are read back splitting at LF only, so a
-    CR left inside a line survives. Records that may hold inner line breaks (stack
-    traces) are landed with ``fmt="parquet"`` so that each reads back whole. With
-    ``table`` (an external table partitioned by ``dt, batch`` over ``root``), the
+    Text files end each line with CRLF, as the topic's own records do, so a lone CR or
+    LF inside a line survives. Records that may hold any line break (stack traces) are
+    landed with ``fmt="parquet"`` so that each reads back whole. With
+    ``table`` (an external table partitioned by ``dt`` over ``root``), the
     partitions each batch writes are published to the catalogue after the write.
     With ``on_error="fail"`` a record with an invalid time field stops the job before
     anything of its batch is landed, instead of going to the quarantine.
@@ -151,7 +157,7 @@ def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options:
         sinks.write_batch(good, root, batch_id, ["dt"], fmt=fmt, files_per_partition=files_per_day)
         if table:
             days = [r.dt for r in good.select("dt").distinct().collect()]
-            catalog.publish_partitions(spark, table, [{"dt": d, sinks.BATCH_COLUMN: sinks.output_batch(spark, batch_id)} for d in days])
+            catalog.publish_partitions(spark, table, [{"dt": d} for d in days])
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "line", "reason")
@@ -198,8 +204,7 @@ def read_whole_records(spark: SparkSession, root: str) -> DataFrame:
     landed as Parquet under the same ``dt=`` layout.
     """
     return sinks.read_landed(spark, root, T.StructType([
-        T.StructField("line", T.StringType()), T.StructField("dt", T.StringType()),
-        T.StructField(sinks.BATCH_COLUMN, T.LongType())]), "parquet").select("dt", "line")
+        T.StructField("line", T.StringType()), T.StructField("dt", T.StringType())]), "parquet").select("dt", "line")
 
 
 def publish_partitions(spark: SparkSession, root: str, table: str = "ad_lines") -> DataFrame:
@@ -256,7 +261,7 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
     target = f"{base}/export"
     sinks.export_single_file(records.select(delimited_line(schemas.TIME_RECORDS.fieldNames()).alias("line")),
                              target)
-    return spark.read.schema("line STRING").text(target)
+    return spark.read.schema("line STRING").option("lineSep", sinks.LINE_END).text(target)
 
 
 # Job 4: archive typed readings as text records.
@@ -264,15 +269,15 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 def archive_job(stream: DataFrame, root: str, quarantine_root: str, options: StreamOptions,
                 tz: str = "UTC", suffix: str = "log") -> StreamingQuery:
     """Archive every reading as ``SensorReading(...)`` under ``dt=`` in files ending ``.suffix``."""
-    lines = stream.select(day_key("timestamp", tz).alias("dt"), sensor_reading_text().alias("line"),
+    lines = stream.select(placed_day(tz).alias("dt"), sensor_reading_text().alias("line"),
                           *schemas.READING.fieldNames())
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.where(F.col("timestamp").isNotNull()).select("dt", "line"),
+        sinks.write_batch(batch.where(placeable("timestamp")).select("dt", "line"),
                           root, batch_id, ["dt"], fmt="text", suffix=suffix)
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.where(F.col("timestamp").isNull()).select(*schemas.READING.fieldNames()),
+        sinks.write_batch(batch.where(~placeable("timestamp")).select(*schemas.READING.fieldNames()),
                           quarantine_root, batch_id)
 
     return start(lines, sinks.fan_out(land, quarantine), options)

@@ -39,15 +39,15 @@ def register_files(spark: SparkSession, table: str, path: str, schema: T.StructT
 
 def declare_landing_table(spark: SparkSession, table: str, path: str,
                           partition_by: tuple[str, ...] = ("dt",), fmt: str = "text") -> None:
-    """An external line table over a landing root, partitioned by ``partition_by`` and batch.
+    """An external line table over a landing root, partitioned by ``partition_by``.
 
     Declaring it registers no partition, so nothing is visible until
     :func:`publish_partitions` adds the ones a job has written.
     """
     parts = ", ".join(f"`{p}` STRING" for p in partition_by)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (value STRING, {parts}, batch BIGINT) "
-              f"USING {fmt} PARTITIONED BY ({', '.join(partition_by)}, batch) "
-              f"OPTIONS (path '{path}', lineSep '\\n')")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (value STRING, {parts}) "
+              f"USING {fmt} PARTITIONED BY ({', '.join(partition_by)}) "
+              f"OPTIONS (path '{path}', lineSep '\\r\\n')")
 
 
 def publish_partitions(spark: SparkSession, table: str, partitions: Iterable[Mapping[str, object]]) -> None:

@@ -1,11 +1,11 @@
 """Sinks that accept one micro-batch at a time and can be replayed without duplicates.
 
-Every landed micro-batch goes to ``<root>/<partition>=<value>/.../batch=<id>/`` and is
-written with dynamic partition overwrite. A batch that is replayed after a failure
-(``foreachBatch`` is at-least-once) overwrites exactly the directories it wrote
-before, so the landed files equal one uninterrupted run. Readers never see the
-staging files of a write in progress: Spark stages them in a hidden folder and
-moves whole partition directories on commit.
+``foreachBatch`` is at-least-once, so a batch may be written again after a failure.
+Batches with partition columns are staged whole in a hidden folder and their files then
+moved to ``<root>/<partition>=<value>/``; a replay finds the finished staging folder and
+only moves what is left in it. Batches without partition columns go to
+``<root>/batch=<id>/`` and a replay overwrites exactly that folder. Either way the landed
+files equal one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
+STAGING = ".landing"
+# Ends each landed text line, so that a line feed or carriage return inside a record stays there.
+LINE_END = "\r\n"
+# Staging folders that this process has emptied, by root and streaming query.
+_emptied: dict[tuple[str, str], str] = {}
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -37,7 +42,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
                 fmt: str = "parquet", suffix: str | None = None,
                 max_records_per_file: int | None = None, files_per_partition: int | None = None,
                 options: dict[str, str] | None = None) -> None:
-    """Write one micro-batch below ``root``, replacing any earlier attempt of the same batch.
+    """Write one micro-batch below ``root`` once, however often it is replayed.
 
     By default each task writes one file per partition value it holds. With
     ``files_per_partition`` rows are first shuffled by partition value plus a salt of
@@ -45,31 +50,60 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     instead of one; the salt is a hash of the row, so a retried task sends every row
     to the same place again.
 
-    ``fmt="text"`` needs exactly one string column besides ``partition_by``. With a
-    ``suffix`` text lines are written through the CSV writer with quoting and
-    escaping switched off, which lets the files end in ``.<suffix>``.
+    ``fmt="text"`` needs exactly one string column besides ``partition_by``; with a
+    ``suffix`` the text files end in ``.<suffix>``.
     """
-    out = df.withColumn(BATCH_COLUMN, F.lit(output_batch(df.sparkSession, batch_id)).cast("long"))
+    spark = df.sparkSession
+    number = output_batch(spark, batch_id)
+    staged = f"{root}/{STAGING}/{number}"
+    if partition_by and path_exists(spark, f"{staged}/_SUCCESS"):
+        _move_staged(spark, staged, root, suffix)
+        return
+    out = df if partition_by else df.withColumn(BATCH_COLUMN, F.lit(number).cast("long"))
     if files_per_partition:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         out = out.repartition(*[F.col(p) for p in partition_by], salt)
-    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_by, BATCH_COLUMN))
+    writer = (out.write.mode("overwrite").format(fmt)
+              .option("partitionOverwriteMode", "static" if partition_by else "dynamic")
+              .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+              .partitionBy(*(partition_by or [BATCH_COLUMN])))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    if fmt == "text" and suffix:
-        writer = (writer.format("csv").option("extension", suffix).option("sep", "\u0001")
-                  .option("quote", "\u0000").option("escapeQuotes", "false")
-                  .option("quoteAll", "false").option("emptyValue", "")
-                  .option("ignoreLeadingWhiteSpace", "false")
-                  .option("ignoreTrailingWhiteSpace", "false"))
-    elif fmt == "text":
-        writer = writer.format("text").option("lineSep", "\n")
-    else:
-        writer = writer.format(fmt)
+    if fmt == "text":
+        writer = writer.option("lineSep", LINE_END)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    writer.save(root)
+    writer.save(staged if partition_by else root)
+    if partition_by:
+        _move_staged(spark, staged, root, suffix)
+
+
+def _move_staged(spark: SparkSession, staged: str, root: str, suffix: str | None) -> None:
+    """Move the files of a complete staging folder to the same partitions below ``root``.
+
+    The emptied folder marks the batch as landed. A query never replays a batch older than
+    its last, so the folder it emptied before this one is removed.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source = path(staged)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    top = fs.getFileStatus(source).getPath().toUri().getPath()
+    files = fs.listFiles(source, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        name = file.getName()
+        if name.startswith(("_", ".")):
+            continue
+        folder = path(root + file.getParent().toUri().getPath()[len(top):])
+        fs.mkdirs(folder)
+        if not fs.rename(file, path(folder, name.replace(".txt", f".{suffix}") if suffix else name)):
+            raise OSError(f"cannot move {file} to {folder}")
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query:
+        before = _emptied.get((root, query))
+        if before and before != staged:
+            fs.delete(path(before), True)
+        _emptied[root, query] = staged
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -100,11 +134,10 @@ def read_landed_lines(spark: SparkSession, root: str, partition_by: Sequence[str
     Partition values are declared as strings, so ``dt=20250601`` stays text.
     """
     schema = T.StructType([T.StructField("value", T.StringType())]
-                          + [T.StructField(p, T.StringType()) for p in partition_by]
-                          + [T.StructField(BATCH_COLUMN, T.LongType())])
+                          + [T.StructField(p, T.StringType()) for p in partition_by])
     if not has_partitions(spark, root):
         return spark.createDataFrame([], schema).select(*partition_by, F.col("value").alias(line))
-    landed = spark.read.schema(schema).option("basePath", root).option("lineSep", "\n").text(root)
+    landed = spark.read.schema(schema).option("basePath", root).option("lineSep", LINE_END).text(root)
     return landed.select(*partition_by, F.col("value").alias(line))
 
 
@@ -162,7 +195,7 @@ def export_single_file(df: DataFrame, path: str, fmt: str = "text") -> None:
     the end (``repartition(1)``, not ``coalesce(1)``, which would also serialise the
     work upstream). An existing target is never touched.
     """
-    df.repartition(1).write.mode("errorifexists").format(fmt).save(path)
+    df.repartition(1).write.mode("errorifexists").format(fmt).option("lineSep", LINE_END).save(path)
 
 
 def console_stream(stream: DataFrame, checkpoint: str, label: str | None = None, rows: int = 20,

@@ -77,7 +77,7 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, scratch):
     assert quarantined.count() == sum(1 for r in rows if r[1] is None)
 
 
-def test_replayed_batch_overwrites_its_own_files(spark, scratch):
+def test_replayed_batch_lands_once(spark, scratch):
     df = spark.createDataFrame([("20250601", "a"), ("20250602", "b")], "dt string, line string")
     sinks.write_batch(df, scratch, 0, ["dt"], fmt="text")
     sinks.write_batch(df, scratch, 0, ["dt"], fmt="text")
@@ -86,11 +86,13 @@ def test_replayed_batch_overwrites_its_own_files(spark, scratch):
     assert got == [("20250601", "a"), ("20250601", "a"), ("20250602", "b")]
 
 
-def test_text_lines_keep_inner_carriage_returns(spark, scratch):
-    df = spark.createDataFrame([("20250601", "a\rb"), ("20250601", "c\r")], "dt string, line string")
-    sinks.write_batch(df, scratch, 0, ["dt"], fmt="text")
-    assert sorted_rows(sinks.read_landed_lines(spark, scratch, ["dt"])) == [("20250601", "a\rb"),
-                                                                            ("20250601", "c\r")]
+def test_text_lines_keep_inner_line_breaks(spark, scratch):
+    rows = [("20250601", line) for line in ("", "#x", "a\nb", "a\rb", "c\r", "d\n")]
+    df = spark.createDataFrame(rows, "dt string, line string")
+    sinks.write_batch(df, f"{scratch}/plain", 0, ["dt"], fmt="text")
+    sinks.write_batch(df, f"{scratch}/suffix", 0, ["dt"], fmt="text", suffix="log")
+    assert sorted_rows(sinks.read_landed_lines(spark, f"{scratch}/plain", ["dt"])) == rows
+    assert sorted_rows(sinks.read_landed_lines(spark, f"{scratch}/suffix", ["dt"])) == rows
 
 
 def test_suffix_files_hold_lines_unchanged(spark, scratch):
@@ -122,8 +124,8 @@ def test_partitions_are_invisible_until_published(spark, scratch):
     sinks.write_batch(df, root, 0, ["dt"], fmt="text")
     catalog.declare_landing_table(spark, name, root)
     assert spark.table(name).count() == 0
-    catalog.publish_partitions(spark, name, [{"dt": "20250601", "batch": 0}, {"dt": "20250602", "batch": 0}])
-    catalog.publish_partitions(spark, name, [{"dt": "20250601", "batch": 0}])
+    catalog.publish_partitions(spark, name, [{"dt": "20250601"}, {"dt": "20250602"}])
+    catalog.publish_partitions(spark, name, [{"dt": "20250601"}])
     got = spark.sql(f"SELECT dt, count(*) AS n FROM {name} GROUP BY dt").collect()
     assert sorted(tuple(r) for r in got) == [("20250601", 1), ("20250602", 1)]
     assert dict(spark.table(name).dtypes)["dt"] == "string"
@@ -345,7 +347,7 @@ def test_fail_mode_stops_before_landing(spark, scratch):
     path = stream_input(spark, f"{scratch}/in", rows, parts=1)
     q = jobs.route_and_land_job(readings_stream(spark, path), f"{scratch}/main", f"{scratch}/side",
                                 f"{scratch}/q", StreamOptions(f"{scratch}/ck", available_now=True), on_error="fail")
-    with pytest.raises(Exception, match="without a timestamp"):
+    with pytest.raises(Exception, match="without a usable timestamp"):
         jobs.await_all([q])
     assert not sinks.path_exists(spark, f"{scratch}/main")
 
@@ -437,3 +439,25 @@ def test_running_level_counts_a_replay_in_a_later_batch_once(spark, scratch):
 def test_console_prints_every_row(spark, capsys):
     sinks.console(spark.range(50), rows=None)
     assert capsys.readouterr().out.split() == [str(i) for i in range(50)]
+
+
+def test_replay_moves_only_what_an_interrupted_landing_left(spark, scratch):
+    df = spark.createDataFrame([("20250601", "a"), ("20250602", "b")], "dt string, line string")
+    df.write.partitionBy("dt").option("lineSep", sinks.LINE_END).text(f"{scratch}/{sinks.STAGING}/0")
+    os.makedirs(f"{scratch}/dt=20250601")
+    for name in os.listdir(f"{scratch}/{sinks.STAGING}/0/dt=20250601"):
+        os.rename(f"{scratch}/{sinks.STAGING}/0/dt=20250601/{name}", f"{scratch}/dt=20250601/{name}")
+    sinks.write_batch(df, scratch, 0, ["dt"], fmt="text")
+    assert sorted_rows(sinks.read_landed_lines(spark, scratch, ["dt"])) == [("20250601", "a"), ("20250602", "b")]
+
+
+def test_readings_without_a_day_are_quarantined(spark, scratch):
+    rows = [("a", T0, 1.0, 0), ("b", 2**63 - 1, 1.0, 1), ("c", 253402300800000, 1.0, 2), ("d", None, 1.0, 3)]
+    path = stream_input(spark, f"{scratch}/in", rows, parts=1)
+    for name, job in (("route", lambda *a: jobs.route_and_land_job(a[0], a[1], f"{scratch}/side", *a[2:])),
+                      ("archive", jobs.archive_job)):
+        jobs.await_all([job(readings_stream(spark, path), f"{scratch}/{name}", f"{scratch}/{name}-bad",
+                            StreamOptions(f"{scratch}/{name}-ck", available_now=True))])
+        day = "nc_date" if name == "route" else "dt"
+        assert sinks.read_landed_lines(spark, f"{scratch}/{name}", [day]).count() == 1
+        assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/{name}-bad").collect()) == ["b", "c", "d"]
