@@ -13,13 +13,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from landfall.plans import jobs, readings, topics
+from landfall.plans import jobs, readings, recovery, topics
 from landfall.session import build_session
 from landfall.sources import catalog
 from landfall.sources.tables import readings_stream, topic_records_stream
 from landfall.streaming.runner import StreamOptions
 
-QUERY_MODULES = (readings, topics, jobs)
+QUERY_MODULES = (readings, topics, jobs, recovery)
 
 
 def find_query(name: str):

@@ -67,6 +67,19 @@ def first_loads(keys: DataFrame, start_day: str, key: str = "id",
                            .alias("load_us"))
 
 
+def load_spans(keys: DataFrame, start_day: str, key: str = "id", added: str = "added_at",
+               removed: str = "removed_at") -> DataFrame:
+    """Per key, the spans ``from_us`` to before ``until_us`` of midnights whose load held it.
+
+    Both ends are midnights; ``until_us`` is NULL for a row that was never removed. Rows that
+    were removed before any load saw them give no span, and equal spans are listed once.
+    """
+    start = F.greatest(F.lit(_day_start_us(start_day)), _ceil_to_midnight_us(F.unix_micros(F.col(added))))
+    spans = keys.where(F.col(key).isNotNull()).select(
+        key, start.alias("from_us"), _ceil_to_midnight_us(F.unix_micros(F.col(removed))).alias("until_us"))
+    return spans.where(F.col("until_us").isNull() | (F.col("from_us") < F.col("until_us"))).distinct()
+
+
 def _day_start_us(day: str) -> int:
     start = datetime.datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=datetime.timezone.utc)
     return int(start.timestamp()) * 1_000_000

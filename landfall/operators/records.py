@@ -139,10 +139,13 @@ def ad_data(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def ad_data_rejects(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed records whose numeric fields do not convert."""
+    """Parsed records whose numeric fields do not convert, with the first such field as ``reason``."""
     values, ok = _typed_ad_values()
+    a_id, t_id, _, action, time = values
+    reason = (F.when(time.isNull(), "bad_time").when(a_id.isNull(), "bad_aId")
+              .when(t_id.isNull(), "bad_tId").when(action.isNull(), "bad_actionType"))
     fields = [F.col(f.name) for f in TIME_RECORDS.fields]
-    return zero_or_one(records, ~ok, fields, keep)
+    return zero_or_one(records, ~ok, [*fields, reason.alias("reason")], keep)
 
 
 def _typed_ad_values() -> tuple[list[Column], Column]:

@@ -42,6 +42,18 @@ FILTER_ID = T.StructType([
     T.StructField("added_at", T.TimestampType()),
 ])
 
+FILTER_ID_REMOVED = T.StructType([*FILTER_ID.fields, T.StructField("removed_at", T.TimestampType())])
+
+# An ad record as an earlier job rejected it.
+AD_QUARANTINE = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("reason", T.StringType()),
+])
+
 TEMPERATURES = T.StructType([
     T.StructField("sensor", T.StringType()),
     T.StructField("temp", T.DoubleType()),
@@ -63,6 +75,8 @@ TABLES = {
     "ad_log_messages": TOPIC_RECORD,
     "app_log_messages": TOPIC_RECORD,
     "filter_id": FILTER_ID,
+    "filter_id_removed": FILTER_ID_REMOVED,
+    "ad_quarantine": AD_QUARANTINE,
     "temperatures": TEMPERATURES,
     "city": CITY,
     "dept": DEPT,

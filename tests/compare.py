@@ -8,8 +8,8 @@ from pathlib import Path
 import duckdb
 
 ORACLE_DIR = Path(__file__).resolve().parent.parent / "landfall" / "plans" / "oracle"
-TABLES = ["sensor_readings", "ad_log_messages", "app_log_messages", "filter_id", "temperatures",
-          "city", "dept"]
+TABLES = ["sensor_readings", "ad_log_messages", "app_log_messages", "filter_id", "filter_id_removed",
+          "ad_quarantine", "temperatures", "city", "dept"]
 
 
 def oracle_rows(name: str, root: str) -> tuple[list[str], list[tuple]]:
