@@ -352,7 +352,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 LEVEL_STATE = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("level", T.DoubleType()),
-    T.StructField(sinks.BATCH_COLUMN, T.LongType()),
 ])
 LEVEL_OUT = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
@@ -366,22 +365,22 @@ def running_level_job(stream: DataFrame, start_levels: DataFrame, state_root: st
     """Per sensor, the start level plus the sum of finite readings so far, over a stream.
 
     ``start_levels`` holds ``sensor, start``. Within a micro-batch, steps are summed in
-    (timestamp, seq) order with a blocked running sum; the level reached by each
-    sensor is stored per batch id under ``state_root``, and the next batch starts
-    from the newest stored level of each sensor, so a replayed batch recomputes
-    exactly what it wrote before. Steps of later batches follow arrival order.
+    (timestamp, seq) order with a blocked running sum. Each batch stores the level of
+    every sensor so far under ``state_root`` and starts from what the batch before it
+    stored, so a replayed batch recomputes exactly what it wrote before and no batch
+    reads older history. Steps of later batches follow arrival order.
     """
     spark = stream.sparkSession
+    stored: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        number = sinks.output_batch(spark, batch_id)
         steps = (batch
                  .where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & finite("temperature")))
-        if sinks.path_exists(spark, state_root):
-            stored = spark.read.schema(LEVEL_STATE).parquet(state_root)
-            carried = (stored.where(F.col(sinks.BATCH_COLUMN) < sinks.output_batch(spark, batch_id)).groupBy("id")
-                       .agg(F.max_by("level", sinks.BATCH_COLUMN).alias("_carried")))
-        else:
-            carried = spark.createDataFrame([], "id STRING, _carried DOUBLE")
+        before = f"{state_root}/{number - 1}"
+        levels = (spark.read.schema(LEVEL_STATE).parquet(before) if sinks.path_exists(spark, before)
+                  else spark.createDataFrame([], LEVEL_STATE))
+        carried = levels.withColumnRenamed("level", "_carried")
         summed = ordered.blocked_running(steps, F.col("temperature"), "sum", "_steps",
                                          order=["timestamp", "seq"],
                                          block=ordered.event_time_block("timestamp", block_ms),
@@ -398,7 +397,11 @@ def running_level_job(stream: DataFrame, start_levels: DataFrame, state_root: st
             sinks.write_batch(rows, out_root, batch_id)
             reached = rows.groupBy("id").agg(
                 F.max_by("level", F.struct("timestamp", "seq")).alias("level"))
-            sinks.write_batch(reached, state_root, batch_id)
+            (carried.join(reached, "id", "full").select("id", F.coalesce("level", "_carried").alias("level"))
+             .write.mode("overwrite").parquet(f"{state_root}/{number}"))
+            stored.append(f"{state_root}/{number}")
+            if len(stored) > 2:
+                sinks.remove_own(spark, stored.pop(0))
         finally:
             rows.unpersist()
 

@@ -102,7 +102,7 @@ def _move_staged(spark: SparkSession, staged: str, root: str, suffix: str | None
     if query:
         before = _emptied.get((root, query))
         if before and before != staged:
-            fs.delete(path(before), True)
+            remove_own(spark, before)
         _emptied[root, query] = staged
 
 
@@ -113,6 +113,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def has_partitions(spark: SparkSession, root: str) -> bool:
     """Whether ``root`` holds at least one ``name=value`` partition directory.
 

@@ -461,3 +461,28 @@ def test_readings_without_a_day_are_quarantined(spark, scratch):
         day = "nc_date" if name == "route" else "dt"
         assert sinks.read_landed_lines(spark, f"{scratch}/{name}", [day]).count() == 1
         assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/{name}-bad").collect()) == ["b", "c", "d"]
+
+
+def test_mysql_upserts_without_merge():
+    db = Database("jdbc:mysql://db/landing")
+    update, insert = database.upsert_statements(db, "S", 7, "temperatures", "sensor", "temp", True)
+    same = ("t.sensor = CAST(s.K AS CHAR(4000)) AND "
+            "CAST(t.sensor AS BINARY) = CAST(CAST(s.K AS CHAR(4000)) AS BINARY)")
+    assert update == f"UPDATE temperatures t JOIN S s ON {same} SET t.temp = s.V WHERE s.BATCH_ID = 7"
+    assert insert == ("INSERT INTO temperatures (sensor, temp) SELECT CAST(s.K AS CHAR(4000)), s.V FROM S s "
+                      f"WHERE s.BATCH_ID = 7 AND NOT EXISTS (SELECT 1 FROM temperatures t WHERE {same})")
+    assert db.stage_text_type == "LONGTEXT"
+    assert len(database.upsert_statements(db, "S", 7, "temperatures", "sensor", "temp", False)) == 1
+
+
+def test_running_level_carries_sensors_that_pause(spark, scratch):
+    source = f"{scratch}/source"
+    levels = spark.createDataFrame([("a", 10.0)], "sensor string, start double")
+    for seq, name in enumerate("abbba"):
+        spark.createDataFrame([(name, 1000 * seq, 1.0, seq)], READING).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(0.05)
+    jobs.running_level_job(readings_stream(spark, source, 1), levels, f"{scratch}/state", f"{scratch}/out",
+                           StreamOptions(f"{scratch}/ck", available_now=True)).awaitTermination()
+    got = {r["seq"]: r["level"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {0: 11.0, 1: 1.0, 2: 2.0, 3: 3.0, 4: 12.0}
+    assert len(os.listdir(f"{scratch}/state")) == 2
