@@ -3,7 +3,12 @@
 import os
 import subprocess
 import sys
+import uuid
 from pathlib import Path
+from unittest.mock import MagicMock
+
+from landfall import __main__ as cli
+from landfall.sources import jdbc
 
 REPO = Path(__file__).resolve().parent.parent
 
@@ -26,3 +31,58 @@ def test_query_and_job_from_the_command_line(data_dir, tmp_path):
     assert proc.returncode == 0, proc.stderr[-2000:]
     files = [f for _, _, fs in os.walk(tmp_path / "archive") for f in fs if f.startswith("part-")]
     assert files and all(f.endswith(".log") for f in files if not f.endswith(".crc"))
+
+
+def start(spark, *argv):
+    queries = cli.start_jobs(spark, cli._parser().parse_args([*argv, "--once"]))
+    cli.jobs.await_all(queries)
+
+
+def test_topic_sql_command_lands_rows_and_rejects(spark, data_dir, scratch):
+    table = os.path.join(data_dir, "sf0.001", "ad_log_messages.parquet")
+    start(spark, "topic-sql", "--records", table, "--result", f"{scratch}/rows", "--quarantine", f"{scratch}/bad",
+          "--checkpoint", f"{scratch}/ck")
+    parsed, bad = spark.read.parquet(f"{scratch}/rows"), spark.read.parquet(f"{scratch}/bad")
+    unparsed = bad.where("reason IN ('', 'bad_quote', 'field_count')").count()
+    assert unparsed and parsed.count() + unparsed == spark.read.parquet(table).count()
+
+
+def test_database_commands(spark, data_dir, scratch, capsys):
+    url = f"jdbc:derby:memory:c{uuid.uuid4().hex[:10]};create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.execute(spark, url, [
+        "CREATE TABLE filter_id (id VARCHAR(4000), time_name VARCHAR(4000), added_at TIMESTAMP)",
+        "CREATE TABLE temperatures (sensor VARCHAR(4000), temp DOUBLE)",
+        "INSERT INTO filter_id VALUES ('a', 'first', TIMESTAMP('2025-01-01 00:00:00'))",
+        "INSERT INTO temperatures VALUES ('a', 1.0)"], driver)
+    spark.createDataFrame([("a", 1_748_736_000_000, 7.5, 0), ("b", 1_748_736_000_000, 9.0, 1)],
+                          cli.jobs.schemas.READING).write.parquet(f"{scratch}/in")
+    options = ["--jdbc-url", url, "--jdbc-property", f"driver={driver['driver']}"]
+    start(spark, "filter-and-upsert", "--readings", f"{scratch}/in", "--state", f"{scratch}/keys",
+          "--checkpoint", f"{scratch}/ck", *options)
+    assert jdbc.query_scalar(spark, url, "SELECT temp FROM temperatures WHERE sensor = 'a'", driver) == 7.5
+    cli.database.dump_filter_query(spark, cli._database(cli._parser().parse_args(["dump-query", *options])))
+    assert "a\tfirst" in capsys.readouterr().out
+
+
+def test_kafka_options_reach_the_reader(spark):
+    session = MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    cli._records(session, cli._parser().parse_args([
+        "land-topic", "--kafka-servers", "broker:9092", "--kafka-topic", "ads", "--kafka-group-prefix", "landing",
+        "--root", "r", "--quarantine", "q", "--checkpoint", "c"]))
+    session.readStream.format.assert_called_once_with("kafka")
+    given = dict(c.args for c in reader.option.call_args_list)
+    assert given == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "ads", "startingOffsets": "earliest",
+                     "groupIdPrefix": "landing", "maxOffsetsPerTrigger": "10000000"}
+
+
+def test_dump_table_command_prints_every_row(tmp_path):
+    script = ("import sys; from landfall import __main__ as cli; from landfall.session import build_session\n"
+              "build_session(master='local[2]').range(30).write.saveAsTable('numbers')\n"
+              "cli.main(['dump-table', '--table', 'numbers'])")
+    proc = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env={**os.environ, "PYTHONPATH": str(REPO)},
+                          capture_output=True, text=True, timeout=300)
+    assert proc.returncode == 0, proc.stderr[-2000:]
+    assert {str(i) for i in range(30)} <= set(proc.stdout.split())
