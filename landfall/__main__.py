@@ -22,14 +22,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from landfall.plans import database, jobs, readings, recovery, topics
+from landfall.plans import database, jobs, readings, recovery, topics, warehouse
 from landfall.session import build_session
 from landfall.sources import catalog
 from landfall.sources.tables import FILES_PER_BATCH, kafka_records, readings_stream, topic_records_stream
 from landfall.streaming.database import Database
 from landfall.streaming.runner import StreamOptions
 
-QUERY_MODULES = (readings, topics, jobs, recovery)
+QUERY_MODULES = (readings, topics, jobs, recovery, warehouse)
 
 
 def find_query(name: str):
@@ -96,6 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     topic_job("topic-sql", "result", "quarantine")
     archive = job("archive", "readings", "root", "quarantine")
     archive.add_argument("--suffix", default="log")
+    job("curate-readings", "readings", "root", "quarantine")
+    topic_job("load-ad-events", "root", "quarantine", "table")
     database_options(job("filter-and-upsert", "readings", "state"))
     database_options(sub.add_parser("dump-query"))
     table = sub.add_parser("dump-table")
@@ -121,6 +123,12 @@ def start_jobs(spark, args) -> list:
     if args.command == "archive":
         return [jobs.archive_job(readings_stream(spark, args.readings, args.max_files), args.root, args.quarantine,
                                  _options(args), suffix=args.suffix)]
+    if args.command == "curate-readings":
+        return [warehouse.curate_readings_job(readings_stream(spark, args.readings, args.max_files), args.root,
+                                              args.quarantine, _options(args))]
+    if args.command == "load-ad-events":
+        return [warehouse.load_ad_events_job(_records(spark, args), args.root, args.quarantine, args.table,
+                                             _options(args))]
     return [database.filter_and_upsert_job(readings_stream(spark, args.readings, args.max_files), _database(args),
                                            args.state, _options(args))]
 

@@ -28,13 +28,15 @@ def scan(spark: SparkSession, table: str) -> DataFrame:
 
 
 def register_files(spark: SparkSession, table: str, path: str, schema: T.StructType,
-                   fmt: str = "parquet") -> None:
-    """Declare ``table`` in the current database over existing files at ``path``.
+                   fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
+    """Declare ``table`` in the current database over the files at ``path``.
 
-    Only metadata is written; the files stay where they are and are never modified.
+    Only metadata is written; the files stay where they are and are never modified. With
+    ``partition_by`` no partition shows until :func:`publish_partitions` adds it.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING {fmt} OPTIONS (path '{path}')")
+    parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING {fmt} {parts}OPTIONS (path '{path}')")
 
 
 def declare_landing_table(spark: SparkSession, table: str, path: str,

@@ -47,6 +47,19 @@ def test_topic_sql_command_lands_rows_and_rejects(spark, data_dir, scratch):
     assert unparsed and parsed.count() + unparsed == spark.read.parquet(table).count()
 
 
+def test_commands_that_keep_tables_by_day(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    for command, source, table, more in [
+            ("curate-readings", "--readings", "sensor_readings", []),
+            ("load-ad-events", "--records", "ad_log_messages", ["--table", "ad_events_cli"])]:
+        base = f"{scratch}/{command}"
+        start(spark, command, source, os.path.join(root, f"{table}.parquet"), "--root", f"{base}/table",
+              "--quarantine", f"{base}/bad", "--checkpoint", f"{base}/ck", *more)
+        assert spark.read.parquet(f"{base}/table").count() > 0
+    assert spark.table("ad_events_cli").count() == spark.read.parquet(f"{scratch}/load-ad-events/table").count()
+    spark.sql("DROP TABLE ad_events_cli")
+
+
 def test_database_commands(spark, data_dir, scratch, capsys):
     url = f"jdbc:derby:memory:c{uuid.uuid4().hex[:10]};create=true"
     driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
