@@ -27,7 +27,8 @@ from landfall.operators.records import (
 )
 from landfall.session import run_folder
 from landfall.sources import catalog
-from landfall.sources.tables import read_table, readings_stream, table_path, topic_records_stream
+from landfall.sources.tables import (FILES_PER_BATCH, read_table, readings_stream, replayed_readings, table_path,
+                                     topic_records_stream)
 from landfall.streaming import sinks
 from landfall.streaming.refresh import RefreshingKeys
 from landfall.streaming.runner import StreamOptions, start
@@ -409,12 +410,16 @@ def running_level_job(stream: DataFrame, start_levels: DataFrame, state_root: st
     return start(stream.dropDuplicates(["seq"]), sinks.fan_out(apply), options)
 
 
-def running_level_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The running level maintained over the readings stream, read back from its output."""
+def running_level_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The running level maintained over the readings stream, read back from its output.
+
+    The readings are replayed in event-time order, in which levels are defined.
+    """
     base = run_folder(spark, "running_level_stream")
     start_levels = (read_table(spark, root, "temperatures").where(F.col("sensor").isNotNull())
                     .groupBy("sensor").agg(F.max("temp").alias("start")))
-    q = running_level_job(readings_stream(spark, table_path(root, "sensor_readings")), start_levels,
+    stream = replayed_readings(spark, root, f"{base}/input", ("timestamp", "seq"), files_per_batch)
+    q = running_level_job(stream, start_levels,
                           f"{base}/levels", f"{base}/out", StreamOptions(f"{base}/checkpoint", available_now=True))
     await_all([q])
     return sinks.read_landed(spark, f"{base}/out", LEVEL_OUT).drop(sinks.BATCH_COLUMN)
@@ -439,10 +444,10 @@ def allow_list_refresh_job(stream: DataFrame, load_keys, state_root: str, out_ro
     return start(stream, sinks.fan_out(apply), options)
 
 
-def allow_list_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+def allow_list_refresh_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The reading stream filtered by the daily refreshed allow-list ``filter_id``, read back."""
     base = run_folder(spark, "allow_list_refresh")
-    q = allow_list_refresh_job(readings_stream(spark, table_path(root, "sensor_readings")),
+    q = allow_list_refresh_job(replayed_readings(spark, root, f"{base}/input", max_files_per_trigger=files_per_batch),
                                lambda: read_table(spark, root, "filter_id").select("id", "added_at"),
                                f"{base}/keys", f"{base}/out",
                                StreamOptions(f"{base}/checkpoint", available_now=True))

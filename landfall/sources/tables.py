@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,36 @@ def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return stream_files(spark, path, schemas.READING, max_files_per_trigger=max_files_per_trigger)
 
 
+def write_in_order(table: DataFrame, order: Sequence[str], folder: str) -> None:
+    """Write ``table`` to the new ``folder`` as Parquet files that a stream reads in ``order``.
+
+    All tasks write at once, each one range. A file stream takes files by modification time,
+    so the files are then dated in the order of their ranges.
+    """
+    table.repartitionByRange(*order).write.parquet(folder)
+    spark = table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith("part-")]
+    files.sort(key=lambda f: (int(f.getName().split("-")[1]), f.getName()))
+    first = time.time_ns() // 1_000_000 - len(files)
+    for at, file in enumerate(files, first):
+        fs.setTimes(file, at, -1)
+        if fs.getFileStatus(file).getModificationTime() != at:
+            raise OSError(f"the file system of {folder} does not keep modification times")
+
+
+def replayed_readings(spark: SparkSession, root: str, folder: str, order: Sequence[str] = ("seq",),
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The table of sensor readings as a stream in ``order``, whatever the order of its files.
+
+    ``folder`` is new and takes the ordered copy. Jobs that carry a clock or a sum from batch
+    to batch give the same result for any number of files in a batch.
+    """
+    write_in_order(readings(spark, root), order, folder)
+    return readings_stream(spark, folder, max_files_per_trigger)
+
+
 def topic_records(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Message-queue records (``key, value, topic, partition, offset, timestamp, ...``) kept as a table."""
     return read_table(spark, root, name, schemas.TOPIC_RECORD)

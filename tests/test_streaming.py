@@ -1,5 +1,6 @@
 """Stream jobs: batch equals stream, replays, restarts, export refusal, catalogue, database."""
 
+import datetime
 import os
 import time
 import uuid
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators import keyed
 from landfall.plans import database as db_plans
-from landfall.plans import jobs
+from landfall.plans import jobs, readings
 from landfall.schemas import READING, TEMPERATURES
 from landfall.sources import catalog, jdbc
 from landfall.sources.tables import readings_stream
@@ -419,6 +420,37 @@ def test_later_upsert_applies(spark):
     assert (got["a"], got["new0"], got["new1"]) == (6.0, 5.0, 6.0)
 
 
+def test_older_value_in_a_later_batch_replaces_nothing(spark):
+    db = derby(spark)
+    for batch_id, (value, seq) in enumerate([(5.0, 8), (6.0, 3), (7.0, 9), (8.0, 4)]):
+        rows = spark.createDataFrame([("a", 10, value, seq), ("new", 10, value, seq)], READING)
+        table = db_plans.jdbc_upsert(spark, db, rows, batch_id=batch_id)
+    assert {r[0]: r[1] for r in table.collect()} == {"a": 7.0, "new": 7.0, "a ": 7.0, "c": None}
+
+
+def test_order_of_files_does_not_change_results(spark, scratch):
+    rows = [(f"s{i % 3}", T0 + (i - 30 * (i % 7 == 0)) * 3_600_000, float(i), i) for i in range(120)]
+    for part in (2, 0, 3, 1):
+        spark.createDataFrame(rows[30 * part:30 * part + 30], READING).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/sensor_readings.parquet")
+        time.sleep(0.05)
+    keys = [(f"s{i}", datetime.datetime(2025, 6, 1 + i, 12, tzinfo=datetime.timezone.utc)) for i in range(3)]
+    spark.createDataFrame(keys, "id string, added_at timestamp").write.parquet(f"{scratch}/filter_id.parquet")
+    spark.createDataFrame([("s0", 10.0)], TEMPERATURES).write.parquet(f"{scratch}/temperatures.parquet")
+    # Adaptive execution would merge such a small table into one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        passed = sorted_rows(jobs.allow_list_refresh_stream(spark, scratch, 1).select("seq"))
+        levels = {r.seq: r.level for r in jobs.running_level_stream(spark, scratch, 1).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert passed == sorted_rows(readings.allow_list_refresh(spark, scratch).select("seq")) and passed
+    want, level = {}, {"s0": 10.0}
+    for name, _, step, seq in sorted(rows, key=lambda r: (r[1], r[3])):
+        want[seq] = level[name] = level.get(name, 0.0) + step
+    assert levels == want
+
+
 def test_upsert_refuses_a_key_the_database_would_cut(spark):
     rows = spark.createDataFrame([("k" * 4001, 10, 1.0, 1)], READING)
     with pytest.raises(Exception, match="longer than 4000"):
