@@ -5,7 +5,9 @@ The signature of each class, a sequence of minimum hashes, is sorted in several
 starting at another place of the sequence. Classes that share a prefix lie side by side in
 an order: in sparse regions all of them are compared, in dense regions a class is compared
 with its neighbours of longest common prefix and with the region's most typical member,
-so the depth of comparison follows the density. Links are confirmed on whole shingle sets.
+so the depth of comparison follows the density. What this leaves apart in dense regions, such
+as documents of one template, is joined on the rarest shingles, one of which any two similar
+sets share. Links are confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -33,6 +35,11 @@ ORDERS, DEPTH, KEY_HASHES = 32, 4, 6
 SPARSE, NEIGHBOURS = 8, 3
 # An estimate from 128 hashes lies this far below the true similarity once in 10,000 pairs.
 MARGIN = 0.15
+# And this far below it less than once in a billion pairs.
+WIDE_MARGIN = 0.25
+# Shingles are ranked by how often their bucket occurs. Any fixed order finds all pairs; a
+# better one makes fewer candidates.
+BUCKETS = 1 << 20
 MOST_BROADCAST = 2_000_000
 
 _multipliers = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64)[:, None] | np.uint64(1)
@@ -83,7 +90,10 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of classes near each other in one sorted stretch of the orders."""
+    """Pairs of classes near each other in one sorted stretch of the orders.
+
+    A class paired with itself is one whose region is dense or may go on beyond the stretch.
+    """
     parts = [(np.frombuffer(b"".join(b["key"].to_pylist()), dtype=np.uint8).reshape(len(b), -1), b["id"].to_numpy())
              for b in batches if len(b)]
     if not parts:
@@ -107,18 +117,19 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = dense[np.lexsort((ids[dense], -typical[dense], region[dense]))]
         lead = np.concatenate([[True], region[order[1:]] != region[order[:-1]]])
         pairs.append((ids[order[lead]][np.cumsum(lead) - 1], ids[order]))
-    if pairs:
-        a, b = (np.concatenate(x) for x in zip(*pairs))
-        apart = a != b
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.minimum(a, b)[apart]), pa.array(np.maximum(a, b)[apart])], names=["a", "b"])
+    a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (ids[:0], ids[:0])
+    apart = a != b
+    partly = np.unique(ids[(size > SPARSE) | (region == region[0]) | (region == region[-1])])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([np.minimum(a, b)[apart], partly])),
+         pa.array(np.concatenate([np.maximum(a, b)[apart], partly]))], names=["a", "b"])
 
 
 def forest_pairs(classes: DataFrame) -> DataFrame:
     """Candidate pairs ``a`` < ``b`` of the classes (``id``, ``signature``), and in how many places they met.
 
-    The orders are cut into sorted stretches over the executors. Neighbours on both sides of
-    a cut do not meet there; they do in the other orders.
+    The orders are cut into sorted stretches over the executors. Rows with ``a`` = ``b`` name
+    the classes that were not compared with their whole region.
     """
     keys = classes.select("id", "signature").mapInArrow(_keys, "key binary, id bigint")
     return (keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
@@ -144,13 +155,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return counted.where(F.col("shared") >= SIMILARITY * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
-def alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def alike(pairs: DataFrame, classes: DataFrame, margin: float = MARGIN) -> DataFrame:
     """The ``pairs`` whose signatures do not rule out the similarity."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
                     for c in ("of_a", "of_b"))
-            near = (a == b).mean(axis=1) >= SIMILARITY - MARGIN
+            near = (a == b).mean(axis=1) >= SIMILARITY - margin
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     sketches = classes.select("id", "sketch")
@@ -158,13 +169,75 @@ def alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .select("a", "b", "of_a", "of_b").mapInArrow(keep, "a bigint, b bigint"))
 
 
+def _buckets(items: np.ndarray) -> np.ndarray:
+    return (items & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text: ``id, n, item, core``, where ``n`` is the size of the whole set.
+
+    Of two sets with a similarity of 0.75 or more, the larger shares 3/4 of its shingles and
+    the smaller 6/7. So the first shingle in a common order that both have is among the first
+    quarter of the larger set and the first seventh of the smaller one, its ``core``.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, dtype=np.int64)
+        for batch in batches:
+            for items in shingle_sets(batch["text"]):
+                np.add.at(total, _buckets(items), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "times"])
+
+    counted = (texts.select("text").mapInArrow(count, "bucket bigint, times bigint")
+               .groupBy("bucket").agg(F.sum("times").alias("times")).toArrow())
+    times = np.zeros(BUCKETS, dtype=np.int64)
+    times[counted["bucket"].to_numpy()] = counted["times"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(times)
+
+    def rarest(part: pa.Array) -> list:
+        sizes, firsts, cores = [], [], []
+        for items in shingle_sets(part):
+            n = len(items)
+            order = np.lexsort((items, shared.value[_buckets(items)]))
+            sizes.append(n)
+            firsts.append(items[order[:n // 4 + 1]].view(np.int64))
+            cores.append(n // 7 + 1)
+        return [sizes, firsts, cores]
+
+    found = map_texts(texts, rarest, "n int, items array<bigint>, cores int", keep=["id"])
+    return found.select("id", "n", "cores", F.posexplode("items").alias("at", "item")).select(
+        "id", "n", "item", (F.col("at") < F.col("cores")).alias("core"))
+
+
+def rare_pairs(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs ``a`` < ``b`` of the ``texts`` in different components that can be similar enough.
+
+    Components that share a rare shingle are paired first, so the copies within a large one
+    never meet each other.
+    """
+    rare = (rare_shingles(texts).join(roots.toDF("id", "root"), "id", "left")
+            .withColumn("root", F.coalesce("root", "id")).checkpoint())
+    held = rare.groupBy("item", "root").agg(F.max("core").alias("core"))
+    several = held.groupBy("item").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    held = held.join(several.select("item"), "item", "left_semi").checkpoint()
+    met = (held.where("core").select("item", F.col("root").alias("root_a"))
+           .join(held.select("item", F.col("root").alias("root_b")), "item").where("root_a != root_b"))
+    smaller = rare.where("core").select("item", F.col("root").alias("root_a"), F.col("id").alias("a"), F.col("n").alias("n_a"))
+    larger = rare.select("item", F.col("root").alias("root_b"), F.col("id").alias("b"), F.col("n").alias("n_b"))
+    return (met.join(smaller, ["item", "root_a"]).join(larger, ["item", "root_b"])
+            .where("n_a <= n_b AND 4 * n_a >= 3 * n_b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def class_components(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all classes that are linked with another one.
 
     First each class is confirmed with the partner it met most often, mostly the typical
-    member of its region. Then all candidate pairs between different components are.
+    member of its region. Then all candidate pairs between different components are, and
+    last those that the comparison of dense regions has left out.
     """
-    pairs = forest_pairs(classes).checkpoint()
+    met = forest_pairs(classes).checkpoint()
+    pairs = met.where("a < b")
     ends = pairs.select("a", "b", "votes").unionByName(
         pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "votes"))
     best = ends.groupBy("a").agg(F.max(F.struct("votes", (-F.col("b")).alias("b"))).alias("m"))
@@ -174,8 +247,11 @@ def class_components(classes: DataFrame, texts: DataFrame) -> DataFrame:
     apart = (pairs.select("a", "b").join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
              .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
              .join(first, ["a", "b"], "left_anti"))
-    more = confirmed(alike(apart, classes).checkpoint(), texts)
-    return connected_components(links.unionByName(more))
+    links = links.unionByName(confirmed(alike(apart, classes).checkpoint(), texts)).checkpoint()
+    partly = bounded_broadcast(met.where("a = b").select(F.col("a").alias("id")), MOST_BROADCAST)
+    left = rare_pairs(texts.join(partly, "id", "left_semi"), connected_components(links).checkpoint())
+    rest = confirmed(alike(left, classes, WIDE_MARGIN).checkpoint(), texts)
+    return connected_components(links.unionByName(rest))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
