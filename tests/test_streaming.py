@@ -317,6 +317,16 @@ def test_job5_keeps_padded_ids_apart(spark, scratch):
     assert ("a ", "6.0") not in inserted and ("a", "5.0") not in inserted
 
 
+def test_filter_job_prints_every_passing_reading(spark, scratch, capsys):
+    db = derby(spark)
+    jdbc.execute(spark, db.url, ["INSERT INTO filter_id VALUES ('a', 'x', TIMESTAMP('2025-05-01 00:00:00'))"],
+                 db.properties)
+    path = stream_input(spark, f"{scratch}/in", [("a", T0 + i, 5.0, i) for i in range(30)], parts=1)
+    jobs.await_all([db_plans.filter_and_upsert_job(readings_stream(spark, path), db, f"{scratch}/keys", StreamOptions(
+        f"{scratch}/ck", available_now=True), console_rows=None)])
+    assert sum(x.startswith("a\t") for x in capsys.readouterr().out.splitlines()) == 30
+
+
 def test_append_to_table_batch_and_stream(spark, scratch):
     batch_table, stream_table = (f"readings_{uuid.uuid4().hex[:8]}" for _ in range(2))
     for name in (batch_table, stream_table):
