@@ -21,11 +21,14 @@ RANDOM = r"[A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
 # Character class, its pattern, and the entropy in bits per character from which a window
-# of 20 characters counts as random. The first class that fits holds.
+# of 20 characters counts as random. Of truly random strings of 20 characters, one in forty
+# or fewer is missed. The first class that fits holds. Capitals at most one letter
+# apart, twice, tell random letters from names in camel case.
 CLASSES = [
-    ("hexadecimal", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
-    ("one case and digits", r"^(?=.*[0-9].*[0-9])(?:[a-z0-9+/_=-]*[a-z][a-z0-9+/_=-]*|[A-Z0-9+/_=-]*[A-Z][A-Z0-9+/_=-]*)$", 3.8),
-    ("mixed case and digits", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.9),
+    ("hexadecimal", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.7),
+    ("one case and digits", r"^(?=.*[0-9].*[0-9])(?:[a-z0-9+/_=-]*[a-z][a-z0-9+/_=-]*|[A-Z0-9+/_=-]*[A-Z][A-Z0-9+/_=-]*)$", 3.2),
+    ("mixed case and digits", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.45),
+    ("mixed case", r"^(?=.*[a-z])(?=.*[A-Z](?=[a-z]?[A-Z]).*[A-Z](?=[a-z]?[A-Z]))[A-Za-z]+=*$", 3.35),
 ]
 # Forms that look random and are public: UUIDs, integrity hashes, placeholders, dated paths.
 ALLOWED = (r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^sha(?:256|384|512)-"
