@@ -6,13 +6,14 @@ starting at another place of the sequence. Classes that share a prefix lie side
 an order: in sparse regions all of them are compared, in dense regions a class is compared
 with its neighbours of longest common prefix and with the region's most typical member,
 so the depth of comparison follows the density. What this leaves apart in dense regions, such
-as documents of one template, is joined on the rarest shingles, one of which any two similar
-sets share. Links are confirmed on whole shingle sets.
+as documents of one template, is signed again on its rarest shingles alone and compared in
+orders led by each of them, until a further round of orders links nothing more. Links are
+confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,10 @@ HASHES = 128
 # of 4 hashes in at least one order with a probability of 0.999995.
 ORDERS, DEPTH, KEY_HASHES = 32, 4, 6
 SPARSE, NEIGHBOURS = 8, 3
+# Rare shingles lead orders that go on with 3 of 8 minimum hashes of the set's rare part.
+RARE_HASHES, RARE_DEPTH = 8, 3
 # An estimate from 128 hashes lies this far below the true similarity once in 10,000 pairs.
 MARGIN = 0.15
-# And this far below it less than once in a billion pairs.
-WIDE_MARGIN = 0.25
 # Shingles are ranked by how often their bucket occurs. Any fixed order finds all pairs; a
 # better one makes fewer candidates.
 BUCKETS = 1 << 20
@@ -89,51 +90,60 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([key.cast(pa.binary()), pa.array(ids)], names=["key", "id"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(region_width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of classes near each other in one sorted stretch of the orders.
 
-    A class paired with itself is one whose region is dense or may go on beyond the stretch.
+    A region is what shares the first ``region_width`` bytes of the key. A class paired with
+    itself is one whose region is dense or may go on beyond the stretch.
     """
-    parts = [(np.frombuffer(b"".join(b["key"].to_pylist()), dtype=np.uint8).reshape(len(b), -1), b["id"].to_numpy())
-             for b in batches if len(b)]
-    if not parts:
-        return
-    keys, ids = (np.concatenate(x) for x in zip(*parts))
-    differs = keys[1:] != keys[:-1]
-
-    def groups(depth: int) -> tuple[np.ndarray, np.ndarray]:
-        group = np.concatenate([[0], np.cumsum(differs[:, :1 + 4 * depth].any(axis=1))])
-        return group, np.bincount(group)[group]
-
-    region, size = groups(DEPTH)
-    pairs = []
-    for step in range(1, min(SPARSE, len(ids))):
-        near = (region[step:] == region[:-step]) & ((step <= NEIGHBOURS) | (size[step:] <= SPARSE))
-        at = np.flatnonzero(near)
-        pairs.append((ids[at], ids[at + step]))
-    dense = np.flatnonzero(size > SPARSE)
-    if len(dense):
-        typical = sum(groups(d)[1] for d in range(DEPTH + 1, KEY_HASHES + 1))
-        order = dense[np.lexsort((ids[dense], -typical[dense], region[dense]))]
-        lead = np.concatenate([[True], region[order[1:]] != region[order[:-1]]])
-        pairs.append((ids[order[lead]][np.cumsum(lead) - 1], ids[order]))
-    a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (ids[:0], ids[:0])
-    apart = a != b
-    partly = np.unique(ids[(size > SPARSE) | (region == region[0]) | (region == region[-1])])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([np.minimum(a, b)[apart], partly])),
-         pa.array(np.concatenate([np.maximum(a, b)[apart], partly]))], names=["a", "b"])
-
-
-def forest_pairs(classes: DataFrame) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` of the classes (``id``, ``signature``), and in how many places they met.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(np.frombuffer(b"".join(b["key"].to_pylist()), dtype=np.uint8).reshape(len(b), -1), b["id"].to_numpy())
+                 for b in batches if len(b)]
+        if not parts:
+            return
+        keys, ids = (np.concatenate(x) for x in zip(*parts))
+        differs = keys[1:] != keys[:-1]
+
+        def groups(width: int) -> tuple[np.ndarray, np.ndarray]:
+            group = np.concatenate([[0], np.cumsum(differs[:, :width].any(axis=1))])
+            return group, np.bincount(group)[group]
+
+        region, size = groups(region_width)
+        pairs = []
+        for step in range(1, min(SPARSE, len(ids))):
+            near = (region[step:] == region[:-step]) & ((step <= NEIGHBOURS) | (size[step:] <= SPARSE))
+            at = np.flatnonzero(near)
+            pairs.append((ids[at], ids[at + step]))
+        dense = np.flatnonzero(size > SPARSE)
+        if len(dense):
+            typical = sum(groups(w)[1] for w in range(region_width + 4, keys.shape[1] + 1, 4))
+            order = dense[np.lexsort((ids[dense], -typical[dense], region[dense]))]
+            lead = np.concatenate([[True], region[order[1:]] != region[order[:-1]]])
+            pairs.append((ids[order[lead]][np.cumsum(lead) - 1], ids[order]))
+        a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (ids[:0], ids[:0])
+        apart = a != b
+        partly = np.unique(ids[(size > SPARSE) | (region == region[0]) | (region == region[-1])])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([np.minimum(a, b)[apart], partly])),
+             pa.array(np.concatenate([np.maximum(a, b)[apart], partly]))], names=["a", "b"])
+    return run
+
+
+def neighbours(keys: DataFrame, region_width: int) -> DataFrame:
+    """Candidate pairs ``a`` < ``b`` from sorted ``keys`` (``key``, ``id``), and in how many places they met.
 
     The orders are cut into sorted stretches over the executors. Rows with ``a`` = ``b`` name
     the classes that were not compared with their whole region.
     """
-    keys = classes.select("id", "signature").mapInArrow(_keys, "key binary, id bigint")
     return (keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-            .mapInArrow(_neighbours, "a bigint, b bigint").groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes")))
+            .mapInArrow(_neighbours(region_width), "a bigint, b bigint")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes")))
+
+
+def forest_pairs(classes: DataFrame) -> DataFrame:
+    """The ``neighbours`` among the classes (``id``, ``signature``) in all orders of their signatures."""
+    keys = classes.select("id", "signature").mapInArrow(_keys, "key binary, id bigint")
+    return neighbours(keys, 1 + 4 * DEPTH)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -155,13 +165,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return counted.where(F.col("shared") >= SIMILARITY * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
-def alike(pairs: DataFrame, classes: DataFrame, margin: float = MARGIN) -> DataFrame:
+def alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The ``pairs`` whose signatures do not rule out the similarity."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
                     for c in ("of_a", "of_b"))
-            near = (a == b).mean(axis=1) >= SIMILARITY - margin
+            near = (a == b).mean(axis=1) >= SIMILARITY - MARGIN
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     sketches = classes.select("id", "sketch")
@@ -174,11 +184,11 @@ def _buckets(items: np.ndarray) -> np.ndarray:
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
-    """The rarest shingles of each text: ``id, n, item, core``, where ``n`` is the size of the whole set.
+    """The rarest quarter of the shingles of each text: ``id, items``.
 
-    Of two sets with a similarity of 0.75 or more, the larger shares 3/4 of its shingles and
-    the smaller 6/7. So the first shingle in a common order that both have is among the first
-    quarter of the larger set and the first seventh of the smaller one, its ``core``.
+    Of two sets with a similarity of 0.75 or more, each shares over 3/4 of its shingles with
+    the other, so the first shingle in a common order that both have is in the first quarter
+    of either.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, dtype=np.int64)
@@ -195,38 +205,59 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(times)
 
     def rarest(part: pa.Array) -> list:
-        sizes, firsts, cores = [], [], []
-        for items in shingle_sets(part):
-            n = len(items)
-            order = np.lexsort((items, shared.value[_buckets(items)]))
-            sizes.append(n)
-            firsts.append(items[order[:n // 4 + 1]].view(np.int64))
-            cores.append(n // 7 + 1)
-        return [sizes, firsts, cores]
+        return [[items[np.lexsort((items, shared.value[_buckets(items)]))[:len(items) // 4 + 1]].view(np.int64)
+                 for items in shingle_sets(part)]]
 
-    found = map_texts(texts, rarest, "n int, items array<bigint>, cores int", keep=["id"])
-    return found.select("id", "n", "cores", F.posexplode("items").alias("at", "item")).select(
-        "id", "n", "item", (F.col("at") < F.col("cores")).alias("core"))
+    return map_texts(texts, rarest, "items array<bigint>", keep=["id"])
 
 
-def rare_pairs(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs ``a`` < ``b`` of the ``texts`` in different components that can be similar enough.
+def _rare_keys(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A key for each rare shingle of a class: the shingle, then minimum hashes of the rare part.
 
-    Components that share a rare shingle are paired first, so the copies within a large one
-    never meet each other.
+    Which hashes follow differs between shingles, and between turns.
     """
-    rare = (rare_shingles(texts).join(roots.toDF("id", "root"), "id", "left")
-            .withColumn("root", F.coalesce("root", "id")).checkpoint())
-    held = rare.groupBy("item", "root").agg(F.max("core").alias("core"))
-    several = held.groupBy("item").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    held = held.join(several.select("item"), "item", "left_semi").checkpoint()
-    met = (held.where("core").select("item", F.col("root").alias("root_a"))
-           .join(held.select("item", F.col("root").alias("root_b")), "item").where("root_a != root_b"))
-    smaller = rare.where("core").select("item", F.col("root").alias("root_a"), F.col("id").alias("a"), F.col("n").alias("n_a"))
-    larger = rare.select("item", F.col("root").alias("root_b"), F.col("id").alias("b"), F.col("n").alias("n_b"))
-    return (met.join(smaller, ["item", "root_a"]).join(larger, ["item", "root_b"])
-            .where("n_a <= n_b AND 4 * n_a >= 3 * n_b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    multipliers = np.random.default_rng(100 + turn).integers(1, 1 << 63, RARE_HASHES, dtype=np.uint64)[:, None] | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, items in zip(batch["id"].to_numpy().tolist(), batch["items"]):
+                items = items.values.to_numpy().view(np.uint64)
+                least = np.full(RARE_HASHES, np.iinfo(np.uint64).max, dtype=np.uint64)
+                for at in range(0, len(items), 4096):
+                    np.minimum(least, (items[at:at + 4096] * multipliers).min(axis=1), out=least)
+                least = (least >> np.uint64(32)).astype(">u4")
+                orders = np.stack([np.roll(least, -k)[:RARE_DEPTH] for k in range(RARE_HASHES)])
+                keys = np.concatenate([items.astype(">u8")[:, None].view(np.uint8),
+                                       orders[(items % np.uint64(RARE_HASHES)).astype(np.int64)].view(np.uint8)], axis=1)
+                data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys.tobytes())])
+                yield pa.RecordBatch.from_arrays([data.cast(pa.binary()), pa.array(np.full(len(keys), i))], names=["key", "id"])
+    return run
+
+
+def different(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``pairs`` whose ends the ``links`` leave in different components."""
+    roots = connected_components(links).checkpoint()
+    return (pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+
+
+def rare_links(texts: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``links`` and those found among the ``texts`` of dense regions by their rare shingles.
+
+    Every turn sorts in other orders and compares classes of different components only. The
+    last turn is the first that links nothing.
+    """
+    rare = rare_shingles(texts).checkpoint()
+    seen, turn = None, 0
+    while True:
+        near = neighbours(rare.mapInArrow(_rare_keys(turn), "key binary, id bigint"), 8).where("a < b").select("a", "b")
+        pairs = alike(different(near, links), classes)
+        pairs = (pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti")).checkpoint()
+        found = confirmed(pairs, texts).checkpoint()
+        if found.isEmpty():
+            return links
+        links = links.unionByName(found).checkpoint()
+        seen, turn = pairs if seen is None else seen.unionByName(pairs), turn + 1
 
 
 def class_components(classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -234,7 +265,7 @@ def class_components(classes: DataFrame, texts: DataFrame) -> DataFrame:
 
     First each class is confirmed with the partner it met most often, mostly the typical
     member of its region. Then all candidate pairs between different components are, and
-    last those that the comparison of dense regions has left out.
+    last those that rare shingles find in dense regions.
     """
     met = forest_pairs(classes).checkpoint()
     pairs = met.where("a < b")
@@ -243,15 +274,10 @@ def class_components(classes: DataFrame, texts: DataFrame) -> DataFrame:
     best = ends.groupBy("a").agg(F.max(F.struct("votes", (-F.col("b")).alias("b"))).alias("m"))
     first = best.select(F.greatest("a", -F.col("m.b")).alias("b"), F.least("a", -F.col("m.b")).alias("a")).distinct()
     links = confirmed(first.checkpoint(), texts).checkpoint()
-    roots = connected_components(links).checkpoint()
-    apart = (pairs.select("a", "b").join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
-             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-             .join(first, ["a", "b"], "left_anti"))
+    apart = different(pairs, links).join(first, ["a", "b"], "left_anti")
     links = links.unionByName(confirmed(alike(apart, classes).checkpoint(), texts)).checkpoint()
     partly = bounded_broadcast(met.where("a = b").select(F.col("a").alias("id")), MOST_BROADCAST)
-    left = rare_pairs(texts.join(partly, "id", "left_semi"), connected_components(links).checkpoint())
-    rest = confirmed(alike(left, classes, WIDE_MARGIN).checkpoint(), texts)
-    return connected_components(links.unionByName(rest))
+    return connected_components(rare_links(texts.join(partly, "id", "left_semi"), classes, links))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
