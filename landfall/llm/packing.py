@@ -77,7 +77,7 @@ def pack(docs: DataFrame, max_tokens: int = MAX_TOKENS, batch_tokens: int = BATC
     batch and place. Repeated rows are packed each on its own; other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
-    counted = texts.select("doc_id", "text", F.when(F.trim("text") == "", 0).otherwise(
+    counted = texts.select("doc_id", "text", F.when(~F.col("text").rlike(r"\S"), 0).otherwise(
         F.regexp_count("text", F.lit(TOKEN))).alias("n"))
     parts = counted.select("doc_id", F.explode(_parts(F.col("text"), F.col("n"), max_tokens)).alias("p")).select(
         "doc_id", "p.*")
@@ -105,5 +105,5 @@ def pack(docs: DataFrame, max_tokens: int = MAX_TOKENS, batch_tokens: int = BATC
 
 
 def corpus_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Which batch holds each part of every document."""
-    return pack(documents(spark, root)).drop("text")
+    """The parts of every document, in their batches."""
+    return pack(documents(spark, root))

@@ -72,7 +72,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     full = F.col("status") == 200
     # Responses sort after revisits of the same moment, so "before this row" means earlier.
     ordered = known.withColumn("late", full.cast("int"))
-    stored = F.when(full & F.col("fetched_at").isNotNull(), F.struct(
+    stored = F.when(full & F.col("fetched_at").isNotNull() & F.col("site").isNotNull(), F.struct(
         "fetched_at", "record_id", F.map_entries("sent").alias("entries")))
     asof = blocked_running(ordered, stored, "max", "last", ["fetched_at", "late", "record_id"],
                            F.floor(F.unix_seconds("fetched_at") / BLOCK_SECONDS), ["site"], inclusive=False)

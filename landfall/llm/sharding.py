@@ -94,9 +94,8 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -
 
 def corpus_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
     """Every document's shard and place in it, with the size and checksum of its text."""
-    docs = documents(spark, root).select(
+    sharded = shuffle_into_shards(documents(spark, root), "doc_id", shards)
+    return sharded.select(
         "doc_id", (F.octet_length(whole("text")) + 8).cast("bigint").alias("size"),
-        F.crc32(F.encode(whole("text"), "UTF-8")).alias("text_crc32"))
-    return shuffle_into_shards(docs, "doc_id", shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.crc32(F.encode(whole("text"), "UTF-8")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
