@@ -93,8 +93,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _neighbours(region_width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of classes near each other in one sorted stretch of the orders.
 
-    A region is what shares the first ``region_width`` bytes of the key. A class paired with
-    itself is one whose region is dense or may go on beyond the stretch.
+    A region is what shares the first ``region_width`` bytes of the key. In dense regions
+    ``lead`` names the typical member in its pairs with all others. A class paired with itself
+    is one whose region may go on beyond the stretch.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(np.frombuffer(b"".join(b["key"].to_pylist()), dtype=np.uint8).reshape(len(b), -1), b["id"].to_numpy())
@@ -113,31 +114,32 @@ def _neighbours(region_width: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
         for step in range(1, min(SPARSE, len(ids))):
             near = (region[step:] == region[:-step]) & ((step <= NEIGHBOURS) | (size[step:] <= SPARSE))
             at = np.flatnonzero(near)
-            pairs.append((ids[at], ids[at + step]))
+            pairs.append((ids[at], ids[at + step], np.full(len(at), -1)))
         dense = np.flatnonzero(size > SPARSE)
         if len(dense):
             typical = sum(groups(w)[1] for w in range(region_width + 4, keys.shape[1] + 1, 4))
             order = dense[np.lexsort((ids[dense], -typical[dense], region[dense]))]
             lead = np.concatenate([[True], region[order[1:]] != region[order[:-1]]])
-            pairs.append((ids[order[lead]][np.cumsum(lead) - 1], ids[order]))
-        a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (ids[:0], ids[:0])
-        apart = a != b
-        partly = np.unique(ids[(size > SPARSE) | (region == region[0]) | (region == region[-1])])
+            leads = ids[order[lead]][np.cumsum(lead) - 1]
+            pairs.append((leads, ids[order], leads))
+        edge = np.unique(ids[(region == region[0]) | (region == region[-1])])
+        a, b, lead = (np.concatenate(x) for x in zip(*pairs, (edge, edge, np.full(len(edge), -1))))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([np.minimum(a, b)[apart], partly])),
-             pa.array(np.concatenate([np.maximum(a, b)[apart], partly]))], names=["a", "b"])
+            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(lead, mask=lead < 0)],
+            names=["a", "b", "lead"]).filter(pa.array((a != b) | (lead < 0)))
     return run
 
 
 def neighbours(keys: DataFrame, region_width: int) -> DataFrame:
     """Candidate pairs ``a`` < ``b`` from sorted ``keys`` (``key``, ``id``), and in how many places they met.
 
-    The orders are cut into sorted stretches over the executors. Rows with ``a`` = ``b`` name
-    the classes that were not compared with their whole region.
+    The orders are cut into sorted stretches over the executors. ``low`` and ``high`` are the
+    smallest and the greatest of the ends that led a dense region in which the pair met. Rows
+    with ``a`` = ``b`` name classes whose region may have been cut.
     """
     return (keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-            .mapInArrow(_neighbours(region_width), "a bigint, b bigint")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes")))
+            .mapInArrow(_neighbours(region_width), "a bigint, b bigint, lead bigint").groupBy("a", "b")
+            .agg(F.count(F.lit(1)).alias("votes"), F.min("lead").alias("low"), F.max("lead").alias("high")))
 
 
 def forest_pairs(classes: DataFrame) -> DataFrame:
@@ -234,15 +236,24 @@ def _rare_keys(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def different(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``pairs`` whose ends the ``links`` leave in different components."""
-    roots = connected_components(links).checkpoint()
+def different(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``pairs`` whose ends lie in different components."""
     return (pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
-            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b"))
+
+
+def unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``id`` of every class in a dense region that is not one component yet, or in a cut region."""
+    def led(pairs: DataFrame) -> DataFrame:
+        return pairs.where("low IS NOT NULL").select("a", "b", F.explode(F.array("low", "high")).alias("lead"))
 
+    split = led(different(met.where("a < b"), roots)).select("lead").distinct()
+    members = led(met).join(split, "lead", "left_semi").select(F.explode(F.array("a", "b")).alias("id"))
+    return members.unionByName(met.where("a = b").select(F.col("a").alias("id"))).distinct()
 
-def rare_links(texts: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``links`` and those found among the ``texts`` of dense regions by their rare shingles.
+
+def rare_components(texts: DataFrame, classes: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The components ``roots`` of the ``links`` after comparing the ``texts`` by their rare shingles.
 
     Every turn sorts in other orders and compares classes of different components only. The
     last turn is the first that links nothing.
@@ -251,12 +262,13 @@ def rare_links(texts: DataFrame, classes: DataFrame, links: DataFrame) -> DataFr
     seen, turn = None, 0
     while True:
         near = neighbours(rare.mapInArrow(_rare_keys(turn), "key binary, id bigint"), 8).where("a < b").select("a", "b")
-        pairs = alike(different(near, links), classes)
+        pairs = alike(different(near, roots), classes)
         pairs = (pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti")).checkpoint()
         found = confirmed(pairs, texts).checkpoint()
         if found.isEmpty():
-            return links
+            return roots
         links = links.unionByName(found).checkpoint()
+        roots = connected_components(links).checkpoint()
         seen, turn = pairs if seen is None else seen.unionByName(pairs), turn + 1
 
 
@@ -274,10 +286,11 @@ def class_components(classes: DataFrame, texts: DataFrame) -> DataFrame:
     best = ends.groupBy("a").agg(F.max(F.struct("votes", (-F.col("b")).alias("b"))).alias("m"))
     first = best.select(F.greatest("a", -F.col("m.b")).alias("b"), F.least("a", -F.col("m.b")).alias("a")).distinct()
     links = confirmed(first.checkpoint(), texts).checkpoint()
-    apart = different(pairs, links).join(first, ["a", "b"], "left_anti")
+    apart = different(pairs.select("a", "b"), connected_components(links).checkpoint()).join(first, ["a", "b"], "left_anti")
     links = links.unionByName(confirmed(alike(apart, classes).checkpoint(), texts)).checkpoint()
-    partly = bounded_broadcast(met.where("a = b").select(F.col("a").alias("id")), MOST_BROADCAST)
-    return connected_components(rare_links(texts.join(partly, "id", "left_semi"), classes, links))
+    roots = connected_components(links).checkpoint()
+    partly = bounded_broadcast(unsettled(met, roots), MOST_BROADCAST)
+    return rare_components(texts.join(partly, "id", "left_semi"), classes, links, roots)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
