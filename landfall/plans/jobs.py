@@ -146,7 +146,8 @@ def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options:
     LF inside a line survives. Records that may hold any line break (stack traces) are
     landed with ``fmt="parquet"`` so that each reads back whole. With
     ``table`` (an external table partitioned by ``dt`` over ``root``), the
-    partitions each batch writes are published to the catalogue after the write.
+    partitions each batch writes are published to the catalogue after the write, and lines
+    of a day that was compacted go where the catalogue keeps that day.
     With ``on_error="fail"`` a record with an invalid time field stops the job before
     anything of its batch is landed, instead of going to the quarantine.
     """
@@ -155,9 +156,10 @@ def land_lines_job(stream: DataFrame, root: str, quarantine_root: str, options:
 
     def land(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(F.col("reason").isNull()).select("dt", "line")
-        sinks.write_batch(good, root, batch_id, ["dt"], fmt=fmt, files_per_partition=files_per_day)
+        days = [r.dt for r in good.select("dt").distinct().collect()] if table else []
+        sinks.write_batch(good, root, batch_id, ["dt"], fmt=fmt, files_per_partition=files_per_day,
+                          locations=catalog.partition_locations(spark, table, "dt", days) if table else None)
         if table:
-            days = [r.dt for r in good.select("dt").distinct().collect()]
             catalog.publish_partitions(spark, table, [{"dt": d} for d in days])
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:

@@ -53,13 +53,39 @@ def declare_landing_table(spark: SparkSession, table: str, path: str,
 
 
 def publish_partitions(spark: SparkSession, table: str, partitions: Iterable[Mapping[str, object]]) -> None:
-    """Add partitions (idempotently) so the catalogue table shows the files under them."""
+    """Add partitions (idempotently) so the catalogue table shows the files under them.
+
+    Partitions that exist keep their folder; new files in them become visible to this session.
+    """
+    published = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     specs = []
     for spec in partitions:
+        # Spark's own catalogue would move an existing partition back to its default folder.
+        if "/".join(f"{k}={v}" for k, v in spec.items()) in published:
+            continue
         inner = ", ".join(f"`{k}` = {_literal(v)}" for k, v in spec.items())
         specs.append(f"PARTITION ({inner})")
     if specs:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.catalog.refreshTable(table)
+
+
+def partition_locations(spark: SparkSession, table: str, column: str, values: Iterable[str]) -> dict[str, str]:
+    """The folder of each published partition ``column`` = value; values without partition are left out."""
+    published = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    found = {}
+    for value in values:
+        if f"{column}={value}" in published:
+            rows = spark.sql(f"DESCRIBE EXTENDED {table} PARTITION (`{column}` = {_literal(value)})").collect()
+            at = [r["col_name"] for r in rows].index("# Detailed Partition Information")
+            found[value] = next(r["data_type"] for r in rows[at:] if r["col_name"].startswith("Location"))
+    return found
+
+
+def move_partition(spark: SparkSession, table: str, partition: Mapping[str, object], location: str) -> None:
+    """Let a partition show the files at ``location`` from now on; running reads keep the former ones."""
+    spec = ", ".join(f"`{k}` = {_literal(v)}" for k, v in partition.items())
+    spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {_literal(location)}")
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:

@@ -41,7 +41,7 @@ def output_batch(spark: SparkSession, batch_id: int) -> int:
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = (),
                 fmt: str = "parquet", suffix: str | None = None,
                 max_records_per_file: int | None = None, files_per_partition: int | None = None,
-                options: dict[str, str] | None = None) -> None:
+                options: dict[str, str] | None = None, locations: dict[str, str] | None = None) -> None:
     """Write one micro-batch below ``root`` once, however often it is replayed.
 
     By default each task writes one file per partition value it holds. With
@@ -51,13 +51,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     to the same place again.
 
     ``fmt="text"`` needs exactly one string column besides ``partition_by``; with a
-    ``suffix`` the text files end in ``.<suffix>``.
+    ``suffix`` the text files end in ``.<suffix>``. ``locations`` gives the folders of
+    partition values that are kept elsewhere than below ``root``.
     """
     spark = df.sparkSession
     number = output_batch(spark, batch_id)
     staged = f"{root}/{STAGING}/{number}"
     if partition_by and path_exists(spark, f"{staged}/_SUCCESS"):
-        _move_staged(spark, staged, root, suffix)
+        _move_staged(spark, staged, root, suffix, locations)
         return
     out = df if partition_by else df.withColumn(BATCH_COLUMN, F.lit(number).cast("long"))
     if files_per_partition:
@@ -75,10 +76,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
         writer = writer.option(k, v)
     writer.save(staged if partition_by else root)
     if partition_by:
-        _move_staged(spark, staged, root, suffix)
+        _move_staged(spark, staged, root, suffix, locations)
 
 
-def _move_staged(spark: SparkSession, staged: str, root: str, suffix: str | None) -> None:
+def _move_staged(spark: SparkSession, staged: str, root: str, suffix: str | None,
+                 locations: dict[str, str] | None = None) -> None:
     """Move the files of a complete staging folder to the same partitions below ``root``.
 
     The emptied folder marks the batch as landed. A query never replays a batch older than
@@ -94,7 +96,8 @@ def _move_staged(spark: SparkSession, staged: str, root: str, suffix: str | None
         name = file.getName()
         if name.startswith(("_", ".")):
             continue
-        folder = path(root + file.getParent().toUri().getPath()[len(top):])
+        partition = file.getParent().toUri().getPath()[len(top):]
+        folder = path((locations or {}).get(partition.split("=", 1)[-1]) or root + partition)
         fs.mkdirs(folder)
         if not fs.rename(file, path(folder, name.replace(".txt", f".{suffix}") if suffix else name)):
             raise OSError(f"cannot move {file} to {folder}")
