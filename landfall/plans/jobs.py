@@ -29,7 +29,7 @@ from landfall.session import run_folder
 from landfall.sources import catalog
 from landfall.sources.tables import (FILES_PER_BATCH, read_table, readings_stream, replayed_readings, table_path,
                                      topic_records_stream)
-from landfall.streaming import sinks
+from landfall.streaming import rolls, sinks
 from landfall.streaming.refresh import RefreshingKeys
 from landfall.streaming.runner import StreamOptions, start
 
@@ -112,6 +112,39 @@ def route_and_land(spark: SparkSession, root: str) -> DataFrame:
     return read_routed(spark, f"{base}/main", f"{base}/side")
 
 
+ROUTED_LINE = T.StructType([T.StructField(c, T.StringType()) for c in ("route", "nc_date", "line")])
+
+
+def publish_rolls_job(stream: DataFrame, root: str, quarantine_root: str, options: StreamOptions,
+                      roll_seconds: int = 300, threshold: float = THRESHOLD, tz: str = "UTC") -> StreamingQuery:
+    """Route readings as job 1 does and publish their lines in rolls of ``roll_seconds`` of stream time.
+
+    Every batch is a checkpoint; a roll spans as many as fall into it. See
+    :mod:`landfall.streaming.rolls` for what readers see, and when.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.where(~F.col("_unplaced")).select("seq", "timestamp", *ROUTED_LINE.fieldNames())
+        rolls.land_in_rolls(placed, root, batch_id, roll_seconds * 1000)
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        bad = batch.where(F.col("_unplaced")).select(*schemas.READING.fieldNames())
+        sinks.write_batch(bad, quarantine_root, batch_id)
+
+    return start(routed_lines(stream, threshold, tz), sinks.fan_out(land, quarantine), options)
+
+
+def publish_rolls(spark: SparkSession, root: str, roll_seconds: int = 300,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """What a downstream loader finds: every published roll with its lines for each route and day."""
+    base = run_folder(spark, "publish_rolls")
+    stream = replayed_readings(spark, root, f"{base}/input", max_files_per_trigger=files_per_batch)
+    await_all([publish_rolls_job(stream, f"{base}/rolls", f"{base}/quarantine",
+                                 StreamOptions(f"{base}/checkpoint", available_now=True), roll_seconds)])
+    rolls.close_last_roll(spark, f"{base}/rolls", roll_seconds * 1000)
+    return rolls.published_lines(spark, f"{base}/rolls", ROUTED_LINE).groupBy("roll", "route", "nc_date").agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
 def daily_route_counts(spark: SparkSession, root: str) -> DataFrame:
     """Landing audit of job 1: lines landed per day partition and branch."""
     return audit_routed(route_and_land(spark, root))
