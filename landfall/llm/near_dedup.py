@@ -40,7 +40,7 @@ RARE_HASHES, RARE_DEPTH = 8, 3
 MARGIN = 0.15
 # Shingles are ranked by how often their bucket occurs. Any fixed order finds all pairs; a
 # better one makes fewer candidates.
-BUCKETS = 1 << 20
+BUCKETS = 1 << 21
 MOST_BROADCAST = 2_000_000
 
 _multipliers = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64)[:, None] | np.uint64(1)
@@ -186,7 +186,7 @@ def _buckets(items: np.ndarray) -> np.ndarray:
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
-    """The rarest quarter of the shingles of each text: ``id, items``.
+    """Of the rarest quarter of the shingles of each text those that others may have: ``id, items``.
 
     Of two sets with a similarity of 0.75 or more, each shares over 3/4 of its shingles with
     the other, so the first shingle in a common order that both have is in the first quarter
@@ -202,13 +202,17 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
 
     counted = (texts.select("text").mapInArrow(count, "bucket bigint, times bigint")
                .groupBy("bucket").agg(F.sum("times").alias("times")).toArrow())
-    times = np.zeros(BUCKETS, dtype=np.int64)
+    times = np.zeros(BUCKETS, dtype=np.int32)
     times[counted["bucket"].to_numpy()] = counted["times"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(times)
 
     def rarest(part: pa.Array) -> list:
-        return [[items[np.lexsort((items, shared.value[_buckets(items)]))[:len(items) // 4 + 1]].view(np.int64)
-                 for items in shingle_sets(part)]]
+        found = []
+        for items in shingle_sets(part):
+            held = shared.value[_buckets(items)]
+            first = np.lexsort((items, held))[:len(items) // 4 + 1]
+            found.append(items[first[held[first] > 1]].view(np.int64))
+        return [found]
 
     return map_texts(texts, rarest, "items array<bigint>", keep=["id"])
 
@@ -218,12 +222,14 @@ def _rare_keys(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
     Which hashes follow differs between shingles, and between turns.
     """
-    multipliers = np.random.default_rng(100 + turn).integers(1, 1 << 63, RARE_HASHES, dtype=np.uint64)[:, None] | np.uint64(1)
+    multipliers = np.random.default_rng(100 + turn).integers(1, 1 << 63, (RARE_HASHES, 1), dtype=np.uint64) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, items in zip(batch["id"].to_numpy().tolist(), batch["items"]):
                 items = items.values.to_numpy().view(np.uint64)
+                if not len(items):
+                    continue
                 least = np.full(RARE_HASHES, np.iinfo(np.uint64).max, dtype=np.uint64)
                 for at in range(0, len(items), 4096):
                     np.minimum(least, (items[at:at + 4096] * multipliers).min(axis=1), out=least)
@@ -231,8 +237,10 @@ def _rare_keys(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 orders = np.stack([np.roll(least, -k)[:RARE_DEPTH] for k in range(RARE_HASHES)])
                 keys = np.concatenate([items.astype(">u8")[:, None].view(np.uint8),
                                        orders[(items % np.uint64(RARE_HASHES)).astype(np.int64)].view(np.uint8)], axis=1)
-                data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys.tobytes())])
-                yield pa.RecordBatch.from_arrays([data.cast(pa.binary()), pa.array(np.full(len(keys), i))], names=["key", "id"])
+                width, data = keys.shape[1], pa.py_buffer(keys.tobytes())
+                key = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(keys), [None, data])
+                yield pa.RecordBatch.from_arrays([key.cast(pa.binary()), pa.array(np.full(len(keys), i))],
+                                                 names=["key", "id"])
     return run
 
 
