@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.components import connected_components
+from landfall.llm.components import checkpointed, connected_components
 from landfall.llm.hashing import shingles, word_hashes
 from landfall.llm.mapping import map_texts
 from landfall.llm.text import documents
@@ -42,6 +42,8 @@ MARGIN = 0.15
 # better one makes fewer candidates.
 BUCKETS = 1 << 21
 MOST_BROADCAST = 2_000_000
+# Tasks that read signatures or shingles of written classes take at least so many.
+CLASSES_A_TASK, SETS_A_TASK = 5_000, 1_000
 
 _multipliers = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64)[:, None] | np.uint64(1)
 
@@ -177,7 +179,8 @@ def alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     sketches = classes.select("id", "sketch")
-    return (pairs.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b")
+    led = sketches.toDF("a", "of_a").join(bounded_broadcast(pairs, MOST_BROADCAST), "a")
+    return (led.join(sketches.toDF("b", "of_b"), "b")
             .select("a", "b", "of_a", "of_b").mapInArrow(keep, "a bigint, b bigint"))
 
 
@@ -246,7 +249,8 @@ def _rare_keys(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 def different(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``pairs`` whose ends lie in different components."""
-    return (pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+    known = bounded_broadcast(roots, MOST_BROADCAST)
+    return (pairs.join(known.toDF("a", "root_a"), "a", "left").join(known.toDF("b", "root_b"), "b", "left")
             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b"))
 
 
@@ -266,17 +270,19 @@ def rare_components(texts: DataFrame, classes: DataFrame, links: DataFrame, root
     Every turn sorts in other orders and compares classes of different components only. The
     last turn is the first that links nothing.
     """
-    rare = rare_shingles(texts).checkpoint()
+    rare = checkpointed(rare_shingles(texts), SETS_A_TASK)
     seen, turn = None, 0
     while True:
         near = neighbours(rare.mapInArrow(_rare_keys(turn), "key binary, id bigint"), 8).where("a < b").select("a", "b")
-        pairs = alike(different(near, roots), classes)
-        pairs = (pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti")).checkpoint()
-        found = confirmed(pairs, texts).checkpoint()
+        apart = different(near, roots)
+        if seen is not None:
+            apart = apart.join(bounded_broadcast(seen, MOST_BROADCAST), ["a", "b"], "left_anti")
+        pairs = checkpointed(alike(checkpointed(apart), classes))
+        found = checkpointed(confirmed(pairs, texts))
         if found.isEmpty():
             return roots
-        links = links.unionByName(found).checkpoint()
-        roots = connected_components(links).checkpoint()
+        links = links.unionByName(found)
+        roots = checkpointed(connected_components(links))
         seen, turn = pairs if seen is None else seen.unionByName(pairs), turn + 1
 
 
@@ -287,16 +293,18 @@ def class_components(classes: DataFrame, texts: DataFrame) -> DataFrame:
     member of its region. Then all candidate pairs between different components are, and
     last those that rare shingles find in dense regions.
     """
-    met = forest_pairs(classes).checkpoint()
+    met = checkpointed(forest_pairs(classes))
     pairs = met.where("a < b")
     ends = pairs.select("a", "b", "votes").unionByName(
         pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "votes"))
     best = ends.groupBy("a").agg(F.max(F.struct("votes", (-F.col("b")).alias("b"))).alias("m"))
     first = best.select(F.greatest("a", -F.col("m.b")).alias("b"), F.least("a", -F.col("m.b")).alias("a")).distinct()
-    links = confirmed(first.checkpoint(), texts).checkpoint()
-    apart = different(pairs.select("a", "b"), connected_components(links).checkpoint()).join(first, ["a", "b"], "left_anti")
-    links = links.unionByName(confirmed(alike(apart, classes).checkpoint(), texts)).checkpoint()
-    roots = connected_components(links).checkpoint()
+    first = checkpointed(first)
+    links = checkpointed(confirmed(first, texts))
+    apart = different(pairs.select("a", "b"), checkpointed(connected_components(links))).join(
+        bounded_broadcast(first, MOST_BROADCAST), ["a", "b"], "left_anti")
+    links = checkpointed(links.unionByName(confirmed(checkpointed(alike(checkpointed(apart), classes)), texts)))
+    roots = checkpointed(connected_components(links))
     partly = bounded_broadcast(unsettled(met, roots), MOST_BROADCAST)
     return rare_components(texts.join(partly, "id", "left_semi"), classes, links, roots)
 
@@ -313,10 +321,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     described = map_texts(texts, _describe, "n int, sums bigint, xors bigint, signature binary, sketch binary",
-                          keep=["id"]).checkpoint()
+                          keep=["id"])
+    described = checkpointed(described, CLASSES_A_TASK)
     same = ["n", "sums", "xors"]
     grouped = described.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"))
-    classes = described.join(grouped, [*same, "id"], "left_semi").select("id", "signature", "sketch").checkpoint()
+    classes = checkpointed(described.join(grouped, [*same, "id"], "left_semi").select("id", "signature", "sketch"),
+                           CLASSES_A_TASK)
     roots = class_components(classes, texts)
     named = grouped.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         *same, F.coalesce("root", "id").alias("component")).checkpoint()
