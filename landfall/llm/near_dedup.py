@@ -36,11 +36,16 @@ ORDERS, DEPTH, KEY_HASHES = 32, 4, 6
 SPARSE, NEIGHBOURS = 8, 3
 # Rare shingles lead orders that go on with 3 of 8 minimum hashes of the set's rare part.
 RARE_HASHES, RARE_DEPTH = 8, 3
+# Bytes that classes of one region share: the order's number and its first hashes, or a rare shingle.
+REGION, RARE_REGION = 1 + 4 * DEPTH, 8
 # An estimate from 128 hashes lies this far below the true similarity once in 10,000 pairs.
 MARGIN = 0.15
+# From two bits of each hash, equal by chance once in four times, it is as sure as that above this share.
+LEAST_EQUAL_BITS = SIMILARITY + (1 - SIMILARITY) / 4 - 0.135
 # Shingles are ranked by how often their bucket occurs. Any fixed order finds all pairs; a
 # better one makes fewer candidates.
 BUCKETS = 1 << 21
+MOST_COUNTED = (1 << 31) - 1
 MOST_BROADCAST = 2_000_000
 # Tasks that read signatures or shingles of written classes take at least so many.
 CLASSES_A_TASK, SETS_A_TASK = 5_000, 1_000
@@ -76,7 +81,10 @@ def _describe(texts: pa.Array) -> list:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The beginning of every order of every signature, led by the order's number."""
+    """The beginning of every order of every signature, led by the order's number.
+
+    ``bits`` holds the last two bits of all hashes, by which neighbours can be compared.
+    """
     for batch in batches:
         for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
             values = np.frombuffer(b"".join(part["signature"].to_pylist()), dtype=np.uint8).reshape(-1, HASHES * 4)
@@ -88,66 +96,103 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             width = keys.shape[2]
             data = pa.py_buffer(keys.tobytes())
             key = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), ORDERS * len(part), [None, data])
-            ids = np.tile(part["id"].to_numpy(), ORDERS)
-            yield pa.RecordBatch.from_arrays([key.cast(pa.binary()), pa.array(ids)], names=["key", "id"])
-
-
-def _neighbours(region_width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of classes near each other in one sorted stretch of the orders.
-
-    A region is what shares the first ``region_width`` bytes of the key. In dense regions
-    ``lead`` names the typical member in its pairs with all others. A class paired with itself
-    is one whose region may go on beyond the stretch.
+            low = values[:, 3::4].reshape(len(part), -1, 4) & 3
+            packed = pa.py_buffer(np.tile((low << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=2, dtype=np.uint8),
+                                          (ORDERS, 1)).tobytes())
+            bits = pa.FixedSizeBinaryArray.from_buffers(pa.binary(HASHES // 4), ORDERS * len(part), [None, packed])
+            yield pa.RecordBatch.from_arrays(
+                [key.cast(pa.binary()), *(pa.array(np.tile(part[c].to_numpy(), ORDERS)) for c in ("id", "root")),
+                 bits.cast(pa.binary())], names=["key", "id", "root", "bits"])
+
+
+class _Stretch:
+    """One sorted stretch of the orders. A ``region`` is what shares the first ``width`` bytes of the key."""
+
+    def __init__(self, parts: list[pa.RecordBatch], width: int):
+        def binary(column: str) -> np.ndarray:
+            return np.concatenate([np.frombuffer(b"".join(b[column].to_pylist()), dtype=np.uint8).reshape(len(b), -1)
+                                   for b in parts])
+
+        self.keys = binary("key")
+        self.bits = binary("bits") if "bits" in parts[0].schema.names else None
+        self.ids, self.roots = (np.concatenate([b[c].to_numpy() for b in parts]) for c in ("id", "root"))
+        self._differs = self.keys[1:] != self.keys[:-1]
+        self.region, self.size = self.groups(width)
+        self.cut = (self.region == self.region[0]) | (self.region == self.region[-1])
+
+    def groups(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each place the number of its group of keys with equal first bytes, and the group's size."""
+        group = np.concatenate([[0], np.cumsum(self._differs[:, :width].any(axis=1))])
+        return group, np.bincount(group)[group]
+
+    def pairs(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids at the places ``a`` and ``b``, without pairs whose ``bits`` rule out the similarity."""
+        if self.bits is not None:
+            differing = self.bits[a] ^ self.bits[b]
+            differing = np.bitwise_count((differing | differing >> 1) & 0x55).sum(axis=1, dtype=np.int64)
+            near = differing <= (1 - LEAST_EQUAL_BITS) * HASHES
+            a, b = a[near], b[near]
+        return self.ids[a], self.ids[b]
+
+
+def _neighbours(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of classes of different components near each other in one sorted stretch of the orders.
+
+    In dense regions all are paired with the typical member. A class paired with itself is one
+    whose region may go on beyond the stretch.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(np.frombuffer(b"".join(b["key"].to_pylist()), dtype=np.uint8).reshape(len(b), -1), b["id"].to_numpy())
-                 for b in batches if len(b)]
+        parts = [b for b in batches if len(b)]
         if not parts:
             return
-        keys, ids = (np.concatenate(x) for x in zip(*parts))
-        differs = keys[1:] != keys[:-1]
-
-        def groups(width: int) -> tuple[np.ndarray, np.ndarray]:
-            group = np.concatenate([[0], np.cumsum(differs[:, :width].any(axis=1))])
-            return group, np.bincount(group)[group]
-
-        region, size = groups(region_width)
+        at = _Stretch(parts, width)
+        ids, roots, region, size = at.ids, at.roots, at.region, at.size
         pairs = []
         for step in range(1, min(SPARSE, len(ids))):
-            near = (region[step:] == region[:-step]) & ((step <= NEIGHBOURS) | (size[step:] <= SPARSE))
-            at = np.flatnonzero(near)
-            pairs.append((ids[at], ids[at + step], np.full(len(at), -1)))
+            near = np.flatnonzero((region[step:] == region[:-step]) & (roots[step:] != roots[:-step])
+                                  & ((step <= NEIGHBOURS) | (size[step:] <= SPARSE)))
+            pairs.append(at.pairs(near, near + step))
         dense = np.flatnonzero(size > SPARSE)
         if len(dense):
-            typical = sum(groups(w)[1] for w in range(region_width + 4, keys.shape[1] + 1, 4))
+            typical = sum(at.groups(w)[1] for w in range(width + 4, at.keys.shape[1] + 1, 4))
             order = dense[np.lexsort((ids[dense], -typical[dense], region[dense]))]
-            lead = np.concatenate([[True], region[order[1:]] != region[order[:-1]]])
-            leads = ids[order[lead]][np.cumsum(lead) - 1]
-            pairs.append((leads, ids[order], leads))
-        edge = np.unique(ids[(region == region[0]) | (region == region[-1])])
-        a, b, lead = (np.concatenate(x) for x in zip(*pairs, (edge, edge, np.full(len(edge), -1))))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(lead, mask=lead < 0)],
-            names=["a", "b", "lead"]).filter(pa.array((a != b) | (lead < 0)))
+            first = np.concatenate([[True], region[order[1:]] != region[order[:-1]]])
+            lead = order[first][np.cumsum(first) - 1]
+            apart = roots[lead] != roots[order]
+            pairs.append(at.pairs(lead[apart], order[apart]))
+        edge = np.unique(ids[at.cut])
+        a, b = (np.concatenate(x) for x in zip(*pairs, (edge, edge)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+    return run
+
+
+def _mixed(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The classes of one sorted stretch in dense regions of several components, or in cut regions."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        at = _Stretch(parts, width)
+        first = at.roots[np.searchsorted(at.region, at.region)]
+        several = np.bincount(at.region, at.roots != first)[at.region] > 0
+        found = np.unique(at.ids[(several & (at.size > SPARSE)) | at.cut])
+        yield pa.RecordBatch.from_arrays([pa.array(found)], names=["id"])
     return run
 
 
-def neighbours(keys: DataFrame, region_width: int) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` from sorted ``keys`` (``key``, ``id``), and in how many places they met.
+def in_order(keys: DataFrame) -> DataFrame:
+    """The ``keys`` sorted by ``key`` and ``id``, cut into stretches over the executors."""
+    return keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
 
-    The orders are cut into sorted stretches over the executors. ``low`` and ``high`` are the
-    smallest and the greatest of the ends that led a dense region in which the pair met. Rows
-    with ``a`` = ``b`` name classes whose region may have been cut.
-    """
-    return (keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-            .mapInArrow(_neighbours(region_width), "a bigint, b bigint, lead bigint").groupBy("a", "b")
-            .agg(F.count(F.lit(1)).alias("votes"), F.min("lead").alias("low"), F.max("lead").alias("high")))
 
+def forest(classes: DataFrame, compare: bool = False) -> DataFrame:
+    """All orders of the signatures of the classes (``id``, ``root``, ``signature``).
 
-def forest_pairs(classes: DataFrame) -> DataFrame:
-    """The ``neighbours`` among the classes (``id``, ``signature``) in all orders of their signatures."""
-    keys = classes.select("id", "signature").mapInArrow(_keys, "key binary, id bigint")
-    return neighbours(keys, 1 + 4 * DEPTH)
+    With ``compare`` neighbours become a pair only if all their hashes together allow the similarity.
+    """
+    keys = classes.select("id", "root", "signature").mapInArrow(
+        _keys, "key binary, id bigint, root bigint, bits binary")
+    return in_order(keys if compare else keys.drop("bits"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -204,7 +249,9 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "times"])
 
     counted = (texts.select("text").mapInArrow(count, "bucket bigint, times bigint")
-               .groupBy("bucket").agg(F.sum("times").alias("times")).toArrow())
+               .groupBy("bucket").agg(F.sum("times").alias("times")).where("times > 1")
+               .select(F.col("bucket").cast("int"), F.least("times", F.lit(MOST_COUNTED)).cast("int").alias("times"))
+               .toArrow())
     times = np.zeros(BUCKETS, dtype=np.int32)
     times[counted["bucket"].to_numpy()] = counted["times"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(times)
@@ -229,7 +276,7 @@ def _rare_keys(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, items in zip(batch["id"].to_numpy().tolist(), batch["items"]):
+            for i, root, items in zip(batch["id"].to_pylist(), batch["root"].to_pylist(), batch["items"]):
                 items = items.values.to_numpy().view(np.uint64)
                 if not len(items):
                     continue
@@ -242,26 +289,16 @@ def _rare_keys(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                                        orders[(items % np.uint64(RARE_HASHES)).astype(np.int64)].view(np.uint8)], axis=1)
                 width, data = keys.shape[1], pa.py_buffer(keys.tobytes())
                 key = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(keys), [None, data])
-                yield pa.RecordBatch.from_arrays([key.cast(pa.binary()), pa.array(np.full(len(keys), i))],
-                                                 names=["key", "id"])
+                yield pa.RecordBatch.from_arrays(
+                    [key.cast(pa.binary()), *(pa.array(np.full(len(keys), x)) for x in (i, root))],
+                    names=["key", "id", "root"])
     return run
 
 
-def different(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``pairs`` whose ends lie in different components."""
-    known = bounded_broadcast(roots, MOST_BROADCAST)
-    return (pairs.join(known.toDF("a", "root_a"), "a", "left").join(known.toDF("b", "root_b"), "b", "left")
-            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b"))
-
-
-def unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``id`` of every class in a dense region that is not one component yet, or in a cut region."""
-    def led(pairs: DataFrame) -> DataFrame:
-        return pairs.where("low IS NOT NULL").select("a", "b", F.explode(F.array("low", "high")).alias("lead"))
-
-    split = led(different(met.where("a < b"), roots)).select("lead").distinct()
-    members = led(met).join(split, "lead", "left_semi").select(F.explode(F.array("a", "b")).alias("id"))
-    return members.unionByName(met.where("a = b").select(F.col("a").alias("id"))).distinct()
+def placed(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``classes`` with their component, ``root``: their own ``id`` where they are not linked."""
+    known = bounded_broadcast(roots.toDF("id", "linked"), MOST_BROADCAST)
+    return classes.join(known, "id", "left").withColumn("root", F.coalesce("linked", "id")).drop("linked")
 
 
 def rare_components(texts: DataFrame, classes: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
@@ -273,8 +310,8 @@ def rare_components(texts: DataFrame, classes: DataFrame, links: DataFrame, root
     rare = checkpointed(rare_shingles(texts), SETS_A_TASK)
     seen, turn = None, 0
     while True:
-        near = neighbours(rare.mapInArrow(_rare_keys(turn), "key binary, id bigint"), 8).where("a < b").select("a", "b")
-        apart = different(near, roots)
+        keys = placed(rare, roots).mapInArrow(_rare_keys(turn), "key binary, id bigint, root bigint")
+        apart = in_order(keys).mapInArrow(_neighbours(RARE_REGION), "a bigint, b bigint").where("a < b").distinct()
         if seen is not None:
             apart = apart.join(bounded_broadcast(seen, MOST_BROADCAST), ["a", "b"], "left_anti")
         pairs = checkpointed(alike(checkpointed(apart), classes))
@@ -286,27 +323,38 @@ def rare_components(texts: DataFrame, classes: DataFrame, links: DataFrame, root
         seen, turn = pairs if seen is None else seen.unionByName(pairs), turn + 1
 
 
+def partners(classes: DataFrame) -> DataFrame:
+    """For each class with a neighbour in any order the one it met most often: ``id, partner``.
+
+    A class in a cut region without neighbours is its own partner.
+    """
+    met = (forest(classes.withColumn("root", F.col("id"))).mapInArrow(_neighbours(REGION), "a bigint, b bigint")
+           .groupBy("a", "b").agg(F.sum((F.col("a") < F.col("b")).cast("int")).alias("votes")))
+    ends = met.unionByName(met.select(F.col("b").alias("a"), F.col("a").alias("b"), "votes"))
+    best = ends.groupBy(F.col("a").alias("id")).agg(F.max(F.struct("votes", (-F.col("b")).alias("b"))).alias("m"))
+    return best.select("id", (-F.col("m.b")).alias("partner"))
+
+
 def class_components(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all classes that are linked with another one.
 
     First each class is confirmed with the partner it met most often, mostly the typical
-    member of its region. Then all candidate pairs between different components are, and
-    last those that rare shingles find in dense regions.
+    member of its region. The orders are then sorted again with the components found so far,
+    so that only neighbours of different components make pairs: a group of many near copies
+    makes few. Last come those that rare shingles find in dense regions of several components.
     """
-    met = checkpointed(forest_pairs(classes))
-    pairs = met.where("a < b")
-    ends = pairs.select("a", "b", "votes").unionByName(
-        pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "votes"))
-    best = ends.groupBy("a").agg(F.max(F.struct("votes", (-F.col("b")).alias("b"))).alias("m"))
-    first = best.select(F.greatest("a", -F.col("m.b")).alias("b"), F.least("a", -F.col("m.b")).alias("a")).distinct()
-    first = checkpointed(first)
+    met = checkpointed(partners(classes))
+    first = checkpointed(met.where("id != partner").select(
+        F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct())
     links = checkpointed(confirmed(first, texts))
-    apart = different(pairs.select("a", "b"), checkpointed(connected_components(links))).join(
-        bounded_broadcast(first, MOST_BROADCAST), ["a", "b"], "left_anti")
-    links = checkpointed(links.unionByName(confirmed(checkpointed(alike(checkpointed(apart), classes)), texts)))
+    near = classes.join(bounded_broadcast(met.select("id"), MOST_BROADCAST), "id", "left_semi")
+    apart = (forest(placed(near, connected_components(links)), compare=True)
+             .mapInArrow(_neighbours(REGION), "a bigint, b bigint").where("a < b").distinct()
+             .join(bounded_broadcast(first, MOST_BROADCAST), ["a", "b"], "left_anti"))
+    links = checkpointed(links.unionByName(confirmed(checkpointed(apart), texts)))
     roots = checkpointed(connected_components(links))
-    partly = bounded_broadcast(unsettled(met, roots), MOST_BROADCAST)
-    return rare_components(texts.join(partly, "id", "left_semi"), classes, links, roots)
+    partly = checkpointed(forest(placed(near, roots)).mapInArrow(_mixed(REGION), "id bigint").distinct())
+    return rare_components(texts.join(bounded_broadcast(partly, MOST_BROADCAST), "id", "left_semi"), classes, links, roots)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
