@@ -118,6 +118,23 @@ def test_export_writes_one_file_and_refuses_existing_path(spark, scratch):
     assert spark.read.text(target).count() == 100
 
 
+def test_export_of_stored_rows_sends_no_row_through_a_shuffle(spark, scratch):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("line"))
+    rows.repartition(4).write.options(**sinks.SMALL_PARQUET).parquet(f"{scratch}/stored")
+    stored = spark.read.parquet(f"{scratch}/stored")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("export", "stored rows")
+    try:
+        sinks.export_single_file(stored, f"{scratch}/export", stored=True)
+        jobs = tracker.getJobIdsForGroup("export")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [tracker.getStageInfo(s).numTasks for j in jobs for s in tracker.getJobInfo(j).stageIds] == [1]
+    assert len([f for f in os.listdir(f"{scratch}/export") if f.startswith("part-")]) == 1
+    assert spark.read.text(f"{scratch}/export").exceptAll(rows.toDF("value")).count() == 0
+    assert spark.read.text(f"{scratch}/export").count() == 100
+
+
 def test_partitions_are_invisible_until_published(spark, scratch):
     name = f"lines_{uuid.uuid4().hex[:8]}"
     root = f"{scratch}/lines"
