@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.delimited import quoted_field, quoted_fields_reason
 from landfall.functions.epoch import epoch_field_check
-from landfall.functions.text import decode_utf8, field, nth_field, number_text, strip_line_end, text_or_null
+from landfall.functions.text import decode_utf8, field, file_name, nth_field, number_text, strip_line_end, text_or_null
 from landfall.functions.time import day_key, zoned_day_key, zoned_hour_key
 from tests import brute_force
 
@@ -55,6 +55,12 @@ def test_decode_replaces_invalid_bytes(spark):
     assert got[0] == "a�b"
 
 
+def test_file_name_of_a_path(spark):
+    paths = ["file:/lines/dt=20250601/part-0.txt", "part-0.txt", "/lines/", "", None, "/" + "deep" * 50_000 + "/é b.log"]
+    assert [r[0] for r in one_col(spark, paths, "s string").select(file_name("s")).collect()] == [
+        "part-0.txt", "part-0.txt", "", "", None, "é b.log"]
+
+
 def test_strip_line_end_removes_one(spark):
     values = ["a\r\n", "a\n", "a\r", "a", "a\n\n", "a\r\r\n", "", "l1\nl2\r\n"]
     got = [r[0] for r in one_col(spark, values, "s string").select(strip_line_end("s")).collect()]
